@@ -407,8 +407,12 @@ def _flag(mask: int) -> Column:
 IDENTITY = ["src_ip", "src_port", "dst_ip", "dst_port", "vlan_id", "first_seen_ms"]
 
 
-def aggregate_flows(assigned: DataFrame) -> DataFrame:
-    """Aggregate assigned packets into the flow record: identity and the 42 features in order."""
+def aggregate_flows(assigned: DataFrame, stats: bool = True) -> DataFrame:
+    """Aggregate assigned packets into flow records: identity and the 42 features in order.
+
+    With ``stats=False`` only protocol and the five volume and duration features are computed, as a
+    meter without statistical analysis reports them.
+    """
     fwd = F.col("direction") == 0
     bwd = F.col("direction") == 1
     size = F.col("size")
@@ -418,18 +422,21 @@ def aggregate_flows(assigned: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(fwd, size)), F.lit(0)).cast("long").alias("src2dst_bytes"),
         F.coalesce(F.sum(F.when(bwd, size)), F.lit(0)).cast("long").alias("dst2src_bytes"),
         (F.max("ts_ms") - F.min("ts_ms")).cast("long").alias("bidirectional_duration_ms"),
-        *_stats(size, None, "bidirectional", "ps"),
-        *_stats(size, fwd, "src2dst", "ps"),
-        *_stats(size, bwd, "dst2src", "ps"),
-        *_stats(F.col("piat"), None, "bidirectional", "piat"),
-        *_stats(F.col("dir_piat"), fwd, "src2dst", "piat"),
-        *_stats(F.col("dir_piat"), bwd, "dst2src", "piat"),
-        *[_count_if(_flag(m)).alias(f"bidirectional_{n}_packets") for n, m in FLAG_BITS],
-        _count_if(fwd & _flag(8)).alias("src2dst_psh_packets"),
-        _count_if(bwd & _flag(8)).alias("dst2src_psh_packets"),
-        _count_if(fwd & _flag(32)).alias("src2dst_urg_packets"),
-        _count_if(bwd & _flag(32)).alias("dst2src_urg_packets"),
     ]
+    if stats:
+        aggs += [
+            *_stats(size, None, "bidirectional", "ps"),
+            *_stats(size, fwd, "src2dst", "ps"),
+            *_stats(size, bwd, "dst2src", "ps"),
+            *_stats(F.col("piat"), None, "bidirectional", "piat"),
+            *_stats(F.col("dir_piat"), fwd, "src2dst", "piat"),
+            *_stats(F.col("dir_piat"), bwd, "dst2src", "piat"),
+            *[_count_if(_flag(m)).alias(f"bidirectional_{n}_packets") for n, m in FLAG_BITS],
+            _count_if(fwd & _flag(8)).alias("src2dst_psh_packets"),
+            _count_if(bwd & _flag(8)).alias("dst2src_psh_packets"),
+            _count_if(fwd & _flag(32)).alias("src2dst_urg_packets"),
+            _count_if(bwd & _flag(32)).alias("dst2src_urg_packets"),
+        ]
     flows = assigned.groupBy(
         "src_ip",
         "src_port",
@@ -439,8 +446,7 @@ def aggregate_flows(assigned: DataFrame) -> DataFrame:
         F.col("flow_start").alias("first_seen_ms"),
         "protocol",
     ).agg(*aggs)
-    # src2dst size statistics are listed max before min in the feature order.
-    return flows.select(*IDENTITY, *FEATURES)
+    return flows.select(*IDENTITY, *(FEATURES if stats else FEATURES[:6]))
 
 
 def flow_table(packets: DataFrame, **timeouts) -> DataFrame:
