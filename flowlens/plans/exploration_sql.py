@@ -25,9 +25,16 @@ _FLOATS = [
 ]
 _ALL = [c.strip() for c in _FEATURES.split(",")]
 
+
+
+def _nan(c: str) -> str:
+    """NaN test; spelled through isfinite/isinf, which hold for every NaN bit pattern."""
+    return f"(NOT isfinite({c}) AND NOT isinf({c}))"
+
+
 # No null among the 42 features and application_name, no NaN among float features.
 _CLEAN = " AND ".join(
-    [f"{c} IS NOT NULL" for c in _ALL + ["application_name"]] + [f"NOT isnan({c})" for c in _FLOATS]
+    [f"{c} IS NOT NULL" for c in _ALL + ["application_name"]] + [f"NOT {_nan(c)}" for c in _FLOATS]
 )
 # The 42 features and the label present, every float feature finite.
 _READY = " AND ".join([f"{c} IS NOT NULL" for c in _ALL + ["label"]] + [f"isfinite({c})" for c in _FLOATS])
@@ -38,7 +45,7 @@ MISSING_VALUE_ROWS_SQL = (
     "SELECT flow_id, missing_columns FROM (SELECT flow_id, CAST("
     + " + ".join(
         [
-            f"(CASE WHEN {c} IS NULL{' OR isnan(' + c + ')' if c in _FLOATS else ''} THEN 1 ELSE 0 END)"
+            f"(CASE WHEN {c} IS NULL{' OR ' + _nan(c) if c in _FLOATS else ''} THEN 1 ELSE 0 END)"
             for c in _ALL + ["application_name", "label"]
         ]
     )

@@ -11,8 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PCA, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerModel, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,15 +58,23 @@ class Exploration:
     """The fitted exploration stages and the transformed clean rows."""
 
     model: PipelineModel
+    scaler: StandardScalerModel
+    pca: PCAModel
     rows: DataFrame
 
     @property
     def scaler_std(self) -> list[float]:
-        return list(self.model.stages[2].std.toArray())
+        return list(self.scaler.std.toArray())
 
-    @property
-    def pca(self):
-        return self.model.stages[3]
+
+def defined_slots(scaled: str = "features_scaled"):
+    """PCA input: the scaled vector with undefined slots set to 0.
+
+    Exploration keeps infinite values, and a slot holding one has an undefined (NaN) standard
+    deviation, so every scaled value in it is NaN. Such a slot is treated like a constant slot:
+    it carries no variance into the components.
+    """
+    return array_to_vector(F.transform(vector_to_array(scaled), lambda x: F.nanvl(x, F.lit(0.0))))
 
 
 def explore(flows: DataFrame, k: int = 3, invalid: str = "error") -> Exploration:
@@ -75,11 +83,14 @@ def explore(flows: DataFrame, k: int = 3, invalid: str = "error") -> Exploration
     stages = [
         StringIndexer(inputCol=APP, outputCol=APP_IDX, handleInvalid=invalid, stringOrderType="frequencyDesc"),
         assembler(EXPLORATION_SLOTS),
-        scaler(),
-        PCA(k=k, inputCol="features_scaled", outputCol="pca_features"),
     ]
     model = Pipeline(stages=stages).fit(clean)
-    return Exploration(model, model.transform(clean))
+    # Dense vectors, so the scaler divides every slot (zeros of a sparse vector are left alone).
+    assembled = model.transform(clean).withColumn("features_vec", array_to_vector(vector_to_array("features_vec")))
+    sc = scaler().fit(assembled)
+    scaled = sc.transform(assembled).withColumn("pca_input", defined_slots())
+    pca = PCA(k=k, inputCol="pca_input", outputCol="pca_features").fit(scaled)
+    return Exploration(model, sc, pca, pca.transform(scaled))
 
 
 def vector_slots(df: DataFrame, vector: str, names: list[str]) -> list:
@@ -110,7 +121,7 @@ def pca_explained_variance(exp: Exploration) -> DataFrame:
     The share comes from the fitted PCA; the eigenvalue is that share times the total variance of
     the scaled vectors (the covariance trace), aggregated over all clean rows.
     """
-    arr = vector_to_array("features_scaled")
+    arr = vector_to_array("pca_input")
     n = len(EXPLORATION_SLOTS)
     trace = exp.rows.select(arr.alias("v")).agg(
         sum((F.var_samp(F.col("v")[i]) for i in range(n)), F.lit(0.0)).alias("trace")
