@@ -136,23 +136,8 @@ def feature_box_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
     return profile.box_stats_approx(clean_flows(spark, folder), BOX_COLUMNS)
 
 
-def _scaled_columns(df: DataFrame) -> DataFrame:
-    """The five box columns divided by their sample stddev over the rows (0 when that is 0)."""
-    sd = df.agg(*[F.stddev_samp(c).alias(f"_sd_{c}") for c in BOX_COLUMNS])
-    joined = df.select(*BOX_COLUMNS).crossJoin(F.broadcast(sd))
-    return joined.select(
-        *[
-            F.when(F.coalesce(F.col(f"_sd_{c}"), F.lit(0.0)) == 0, F.lit(0.0))
-            .otherwise(F.col(c) / F.col(f"_sd_{c}"))
-            .alias(f"{c}_scaled")
-            for c in BOX_COLUMNS
-        ]
-    )
-
-
 def scaled_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    scaled = _scaled_columns(clean_flows(spark, folder))
-    return profile.box_stats(scaled, [f"{c}_scaled" for c in BOX_COLUMNS])
+    return profile.scaled_box_stats(clean_flows(spark, folder), BOX_COLUMNS)
 
 
 def flow_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -188,7 +173,6 @@ def exploration_job(flows: DataFrame) -> dict[str, DataFrame]:
         vector_to_array("features_scaled").alias("features_scaled"),
         *fe.vector_slots(exp.rows, "pca_features", ["pc1", "pc2", "pc3"]),
     )
-    scaled = exp.rows.select(*fe.vector_slots(exp.rows, "features_scaled", fe.EXPLORATION_SLOTS))
     return {
         "projection": projection,
         "missing_rows": clean.missing_rows(flows),
@@ -196,7 +180,7 @@ def exploration_job(flows: DataFrame) -> dict[str, DataFrame]:
         "application_counts": profile.value_counts(cleaned, fe.APP),
         "application_share": profile.category_share(cleaned, fe.APP),
         "box_stats": profile.box_stats(cleaned, BOX_COLUMNS),
-        "scaled_box_stats": profile.box_stats(scaled, BOX_COLUMNS, names=[f"{c}_scaled" for c in BOX_COLUMNS]),
+        "scaled_box_stats": profile.scaled_box_stats(cleaned, BOX_COLUMNS),
     }
 
 

@@ -148,17 +148,20 @@ FEATURE_BOX_STATS_SQL = _box_sql(
     )
 )
 
-SCALED_BOX_STATS_SQL = _box_sql(
-    f"WITH c AS (SELECT * FROM flow_records WHERE {_CLEAN}), "
-    + "s AS (SELECT "
-    + ", ".join(f"stddev_samp({c}) AS sd_{c}" for c in _BOX_COLUMNS)
-    + " FROM c) "
-    + " UNION ALL ".join(
-        f"SELECT '{c}_scaled' AS column_name, CASE WHEN coalesce(sd_{c}, 0) = 0 THEN 0.0 "
-        f"ELSE {c} / sd_{c} END AS value FROM c, s"
-        for c in _BOX_COLUMNS
-    )
-)
+# Scaling by a positive stddev keeps order, so the raw statistics are divided by it.
+SCALED_BOX_STATS_SQL = f"""
+WITH b AS ({FEATURE_BOX_STATS_SQL}),
+c AS (SELECT * FROM flow_records WHERE {_CLEAN}),
+s AS (SELECT {" UNION ALL SELECT ".join(f"'{c}' AS column_name, stddev_samp({c}) AS sd FROM c" for c in _BOX_COLUMNS)})
+SELECT b.column_name || '_scaled' AS column_name, rows,
+       CASE WHEN coalesce(sd, 0) = 0 THEN 0.0 ELSE q1 / sd END AS q1,
+       CASE WHEN coalesce(sd, 0) = 0 THEN 0.0 ELSE median / sd END AS median,
+       CASE WHEN coalesce(sd, 0) = 0 THEN 0.0 ELSE q3 / sd END AS q3,
+       CASE WHEN coalesce(sd, 0) = 0 THEN 0.0 ELSE lower_whisker / sd END AS lower_whisker,
+       CASE WHEN coalesce(sd, 0) = 0 THEN 0.0 ELSE upper_whisker / sd END AS upper_whisker,
+       CASE WHEN coalesce(sd, 0) = 0 THEN 0 ELSE outliers END AS outliers
+FROM b JOIN s USING (column_name)
+"""
 
 FLOW_PREVIEW_SQL = """
 SELECT flow_id, application_name, protocol, src2dst_packets, dst2src_packets, label
