@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# How non-finite doubles and nulls are spelled in flow CSV files.
-CSV_SPELLING = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity", "nullValue": ""}
+# How non-finite doubles and nulls are spelled in flow CSV files. Text is kept exactly: the writer
+# would otherwise trim spaces, and a label such as 'BENIGN ' differs from 'BENIGN'.
+CSV_SPELLING = {
+    "nanValue": "NaN",
+    "positiveInf": "Infinity",
+    "negativeInf": "-Infinity",
+    "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
