@@ -90,6 +90,10 @@ def canonical_packets(packets: DataFrame) -> DataFrame:
     )
 
 
+def _with_bucket(packets: DataFrame, bucket_ms: int) -> DataFrame:
+    return canonical_packets(packets).withColumn("bucket", F.floor(F.col("ts_ms") / bucket_ms))
+
+
 def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     """Canonical packets without copies, with in-bucket predecessors.
 
@@ -98,7 +102,7 @@ def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     """
     w = Window.partitionBy(*KEY, "bucket").orderBy("ts_ms", "packet_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    p = canonical_packets(packets).withColumn("bucket", F.floor(F.col("ts_ms") / bucket_ms))
+    p = _with_bucket(packets, bucket_ms)
     p = p.withColumn("_copy", F.coalesce(F.lag("packet_id").over(w) == F.col("packet_id"), F.lit(False)))
     p = p.where(~F.col("_copy")).drop("_copy")
     return p.select(
@@ -109,12 +113,15 @@ def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     )
 
 
-def _bucket_summary(bucketed: DataFrame, idle_ms: int) -> DataFrame:
+def _bucket_summary(df: DataFrame, idle_ms: int, splits: DataFrame | None = None) -> DataFrame:
     """One row per non-empty (key, bucket) with the session each bucket belongs to.
 
-    Sessions open only at a bucket's first packet, so this small table decides them all.
+    Sessions open only at a bucket's first packet, so this small table decides them all. Every
+    column but `packets` and `bytes` ignores repeated packets, so it can be built from raw packets
+    with map-side partial aggregation. With `splits` (split points keyed by bucket), the same
+    window also carries the latest split point before each bucket.
     """
-    s = bucketed.groupBy(*KEY, "bucket").agg(
+    s = df.groupBy(*KEY, "bucket").agg(
         F.min("ts_ms").alias("min_ts"),
         F.max("ts_ms").alias("max_ts"),
         F.max(F.when(F.col("side") == 0, F.col("ts_ms"))).alias("max_a_ts"),
@@ -123,14 +130,18 @@ def _bucket_summary(bucketed: DataFrame, idle_ms: int) -> DataFrame:
         F.count(F.lit(1)).alias("packets"),
         F.sum("size").alias("bytes"),
     )
+    if splits is not None:
+        s = s.join(splits, KEY + ["bucket"], "left")
     wk = Window.partitionBy(*KEY).orderBy("bucket")
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    s = s.select(
-        "*",
+    carried = [
         F.lag("max_ts").over(wk).alias("carry_ts"),
         F.last("max_a_ts", ignorenulls=True).over(before).alias("carry_a_ts"),
         F.last("max_b_ts", ignorenulls=True).over(before).alias("carry_b_ts"),
-    )
+    ]
+    if splits is not None:
+        carried.append(F.last("split", ignorenulls=True).over(before).alias("carry_split"))
+    s = s.select("*", *carried)
     opens = F.col("carry_ts").isNull() | (F.col("min_ts") - F.col("carry_ts") >= idle_ms)
     s = s.withColumn("_open", F.when(opens, F.struct(F.col("min_ts").alias("t"), F.col("first_side").alias("s"))))
     upto = wk.rowsBetween(Window.unboundedPreceding, 0)
@@ -147,6 +158,7 @@ def _bucket_summary(bucketed: DataFrame, idle_ms: int) -> DataFrame:
         "carry_b_ts",
         F.col("_sess.t").alias("session_start"),
         F.col("_sess.s").alias("session_side"),
+        *(["split", "carry_split"] if splits is not None else []),
     )
 
 
@@ -218,16 +230,17 @@ def _round_splits(stamps: DataFrame, sessions: DataFrame, idle_ms: int, active_m
     return reduce(DataFrame.unionByName, found)
 
 
-def _active_splits(
-    bucketed: DataFrame, summary: DataFrame, idle_ms: int, active_ms: int
-) -> DataFrame:
+def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
     """Split points of the active timeout: (key, session_start, split_ts, split_side).
 
-    split_side is the side of the first packet (lowest packet_id) at split_ts. Only sessions at
-    least active_ms long can split. Those with at most _FOLD_STAMPS distinct timestamps are folded
-    in one task each; longer ones, whose timestamps must not meet in one task, go through rounds.
+    Built from raw canonical packets (with `bucket`) through partial aggregates that ignore
+    repeated packets. split_side is the side of the first packet (lowest packet_id) at split_ts.
+    Only sessions at least active_ms long can split. Those with at most _FOLD_STAMPS distinct
+    timestamps are folded in one task each; longer ones, whose timestamps must not meet in one
+    task, go through rounds.
     """
-    shared_dir(bucketed.sparkSession)
+    shared_dir(canon.sparkSession)
+    summary = _bucket_summary(canon, idle_ms).persist(StorageLevel.MEMORY_AND_DISK)
     long_sessions = (
         _sessions(summary)
         .where(F.col("session_end") - F.col("session_start") >= active_ms)
@@ -237,10 +250,10 @@ def _active_splits(
         *KEY, "bucket", "session_start"
     )
     stamps = (
-        bucketed.join(long_buckets, KEY + ["bucket"])
-        .groupBy(*KEY, "session_start", "ts_ms")
+        canon.groupBy(*KEY, "bucket", "ts_ms")
         .agg(F.min_by("side", "packet_id").alias("side"))
-        .withColumn("cell", F.floor(F.col("ts_ms") / idle_ms))
+        .join(long_buckets, KEY + ["bucket"])
+        .select(*KEY, "session_start", "ts_ms", "side", F.floor(F.col("ts_ms") / idle_ms).alias("cell"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     sizes = stamps.groupBy(*KEY, "session_start").agg(F.count(F.lit(1)).alias("n")).persist(
@@ -256,8 +269,8 @@ def _active_splits(
         *KEY, "session_start", F.col("t").alias("split_ts"), F.col("side").alias("split_side")
     )
     splits = splits.checkpoint(eager=True)
-    stamps.unpersist()
-    sizes.unpersist()
+    for df in (summary, stamps, sizes):
+        df.unpersist()
     return splits
 
 
@@ -275,30 +288,19 @@ def assign_flows(
     """
     if not 0 < bucket_ms <= min(idle_ms, active_ms):
         raise ValueError("bucket_ms must be positive and no wider than either timeout")
-    bucketed = _bucketed(packets, bucket_ms).persist(StorageLevel.MEMORY_AND_DISK)
-    summary = _bucket_summary(bucketed, idle_ms).persist(StorageLevel.MEMORY_AND_DISK)
-    splits = _active_splits(bucketed, summary, idle_ms, active_ms)
-
+    canon = _with_bucket(packets, bucket_ms)
+    splits = _active_splits(canon, idle_ms, active_ms)
     split_bucket = splits.select(
         *KEY,
         F.floor(F.col("split_ts") / bucket_ms).alias("bucket"),
         F.struct(F.col("split_ts").alias("t"), F.col("split_side").alias("s")).alias("split"),
     )
-    wk = Window.partitionBy(*KEY).orderBy("bucket")
-    before = wk.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = summary.join(split_bucket, KEY + ["bucket"], "left").select(
-        *KEY,
-        "bucket",
-        "carry_ts",
-        "carry_a_ts",
-        "carry_b_ts",
-        "session_start",
-        "session_side",
-        "split",
-        F.last("split", ignorenulls=True).over(before).alias("carry_split"),
-    )
-
-    p = bucketed.join(buckets, KEY + ["bucket"])
+    # Bucket summaries come from partial aggregates of the raw packets; the packets themselves are
+    # shuffled once, for the in-bucket window.
+    buckets = _bucket_summary(canon, idle_ms, split_bucket).drop("min_ts", "max_ts", "packets", "bytes")
+    bucketed = _bucketed(packets, bucket_ms)
+    # The packets are already partitioned by (key, bucket); only the summary moves to meet them.
+    p = bucketed.join(buckets.hint("shuffle_hash"), KEY + ["bucket"])
     in_bucket_split = F.col("split").isNotNull() & (F.col("ts_ms") >= F.col("split.t"))
     last_split = F.when(in_bucket_split, F.col("split")).otherwise(F.col("carry_split"))
     use_split = last_split.isNotNull() & (last_split["t"] > F.col("session_start"))
