@@ -104,3 +104,11 @@ def test_pca_matches_numpy_up_to_sign(spark):
     ev = {r.component: r for r in fe.pca_explained_variance(exp).collect()}
     assert ev[1].eigenvalue == pytest.approx(sorted(w)[::-1][0], rel=1e-6)
     assert ev[1].explained_variance >= ev[2].explained_variance >= ev[3].explained_variance
+
+
+def test_exact_box_stats_do_not_depend_on_value_ranges(spark):
+    folder = data_dir("sf0.001")
+    cleaned = ex.clean_flows(spark, folder)
+    from flowlens.schema import BOX_COLUMNS
+
+    assert_same_rows(profile.box_stats(cleaned, BOX_COLUMNS, ranges=3), duck(folder, sql.FEATURE_BOX_STATS_SQL))
