@@ -268,10 +268,13 @@ def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
     splits = reduce(DataFrame.unionByName, parts).select(
         *KEY, "session_start", F.col("t").alias("split_ts"), F.col("side").alias("split_side")
     )
-    splits = splits.checkpoint(eager=True)
-    for df in (summary, stamps, sizes):
+    # Cached first, so writing the checkpoint does not run the search a second time.
+    splits = splits.persist(StorageLevel.MEMORY_AND_DISK)
+    splits.count()
+    saved = splits.checkpoint(eager=True)
+    for df in (summary, stamps, sizes, splits):
         df.unpersist()
-    return splits
+    return saved
 
 
 def assign_flows(

@@ -125,12 +125,7 @@ def pca_explained_variance(exp: Exploration) -> DataFrame:
     n = len(EXPLORATION_SLOTS)
     trace = exp.rows.select(arr.alias("v")).agg(
         sum((F.var_samp(F.col("v")[i]) for i in range(n)), F.lit(0.0)).alias("trace")
-    )
+    ).first()["trace"]
     ratios = [float(x) for x in exp.pca.explainedVariance.toArray()]
-    spark = exp.rows.sparkSession
-    comp = spark.createDataFrame(
-        [(i + 1, r) for i, r in enumerate(ratios)], "component int, explained_variance double"
-    )
-    return comp.crossJoin(trace).select(
-        "component", (F.col("explained_variance") * F.col("trace")).alias("eigenvalue"), "explained_variance"
-    )
+    rows = [(i + 1, r * trace, r) for i, r in enumerate(ratios)]
+    return exp.rows.sparkSession.createDataFrame(rows, "component int, eigenvalue double, explained_variance double")
