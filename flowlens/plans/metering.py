@@ -143,3 +143,33 @@ def application_anomaly_share(flows: DataFrame, services: DataFrame) -> DataFram
         F.sum("bytes").cast("long").alias("bytes"),
         F.sum(F.when(F.col("label") == "BENIGN", 0).otherwise(1)).cast("long").alias("anomalous_flows"),
     ).select("*", (F.col("anomalous_flows") / F.col("flows")).alias("anomaly_share"))
+
+
+WINDOW_MS = 300_000
+
+
+def application_traffic_windows(spark: SparkSession, folder: str, window_ms: int = WINDOW_MS) -> DataFrame:
+    """Flows, packets and bytes per application and five-minute window of the flows' first packet.
+
+    The trend behind the exploration's application charts, from the metered packet table.
+    """
+    flows = lookup_application(flows_of(spark, folder), read_table(spark, folder, "services"))
+    return flows.groupBy(
+        "application_name", (F.floor(F.col("first_seen_ms") / window_ms) * window_ms).alias("window_start_ms")
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("flows"),
+        F.sum(F.col("src2dst_packets") + F.col("dst2src_packets")).cast("long").alias("packets"),
+        F.sum(F.col("src2dst_bytes") + F.col("dst2src_bytes")).cast("long").alias("bytes"),
+    )
+
+
+def top_talkers(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The n flow sources that moved the most bytes (both directions of their flows), with their
+    flow and packet counts; ties go to the lower address text."""
+    flows = flows_of(spark, folder)
+    per_source = flows.groupBy("src_ip").agg(
+        F.count(F.lit(1)).cast("long").alias("flows"),
+        F.sum(F.col("src2dst_packets") + F.col("dst2src_packets")).cast("long").alias("packets"),
+        F.sum(F.col("src2dst_bytes") + F.col("dst2src_bytes")).cast("long").alias("bytes"),
+    )
+    return per_source.orderBy(F.col("bytes").desc(), F.col("src_ip").asc()).limit(n)

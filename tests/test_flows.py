@@ -123,3 +123,13 @@ def test_conservation_and_order_independence(spark, pkts, parts):
     tot = base.agg(F.sum(F.col("src2dst_packets") + F.col("dst2src_packets")), F.sum(F.col("src2dst_bytes") + F.col("dst2src_bytes"))).first()
     assert (tot[0], tot[1]) == (len(pkts), sum(p[2] for p in pkts))
     assert sorted(map(tuple, base.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_traffic_reports_match_reference_sql(spark):
+    from flowlens.plans import metering, metering_sql
+
+    folder = data_dir("sf0.001")
+    assert_same_rows(
+        metering.application_traffic_windows(spark, folder), duck(folder, metering_sql.APPLICATION_TRAFFIC_WINDOWS_SQL)
+    )
+    assert_same_rows(metering.top_talkers(spark, folder), duck(folder, metering_sql.TOP_TALKERS_SQL))
