@@ -113,20 +113,27 @@ def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     )
 
 
-def _bucket_summary(df: DataFrame, idle_ms: int, splits: DataFrame | None = None) -> DataFrame:
+def _bucket_summary(
+    df: DataFrame, idle_ms: int, splits: DataFrame | None = None, sides: bool = True
+) -> DataFrame:
     """One row per non-empty (key, bucket) with the session each bucket belongs to.
 
     Sessions open only at a bucket's first packet, so this small table decides them all. Every
     column but `packets` and `bytes` ignores repeated packets, so it can be built from raw packets
     with map-side partial aggregation. With `splits` (split points keyed by bucket), the same
-    window also carries the latest split point before each bucket.
+    window also carries the latest split point before each bucket. Without `sides`, the side of
+    each session's first packet is left out, which lets Spark aggregate by hashing instead of
+    sorting (its ordering key is a struct).
     """
+    first_side = (
+        F.min_by("side", F.struct("ts_ms", "packet_id")) if sides else F.lit(None).cast("int")
+    ).alias("first_side")
     s = df.groupBy(*KEY, "bucket").agg(
         F.min("ts_ms").alias("min_ts"),
         F.max("ts_ms").alias("max_ts"),
         F.max(F.when(F.col("side") == 0, F.col("ts_ms"))).alias("max_a_ts"),
         F.max(F.when(F.col("side") == 1, F.col("ts_ms"))).alias("max_b_ts"),
-        F.min_by("side", F.struct("ts_ms", "packet_id")).alias("first_side"),
+        first_side,
         F.count(F.lit(1)).alias("packets"),
         F.sum("size").alias("bytes"),
     )
@@ -240,7 +247,7 @@ def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
     task, go through rounds.
     """
     shared_dir(canon.sparkSession)
-    summary = _bucket_summary(canon, idle_ms).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = _bucket_summary(canon, idle_ms, sides=False).persist(StorageLevel.MEMORY_AND_DISK)
     long_sessions = (
         _sessions(summary)
         .where(F.col("session_end") - F.col("session_start") >= active_ms)
