@@ -135,6 +135,12 @@ def fill_defaults(df: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     return df.select(*out)
 
 
+def cast_columns(df: DataFrame, cols: list[str], dtype: str = "double") -> DataFrame:
+    """Cast `cols` to `dtype` in place, for example predictions and labels for an evaluator that
+    rejects integer columns."""
+    return df.select(*[F.col(c).cast(dtype).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def model_frame(df: DataFrame, features: str, label: str | None = None) -> DataFrame:
     """Keep the feature vector as `features` and, if present, the label as `label`."""
     cols = [F.col(features).alias("features")]

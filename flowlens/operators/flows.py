@@ -461,9 +461,10 @@ def aggregate_flows(assigned: DataFrame, stats: bool = True) -> DataFrame:
     return flows.select(*IDENTITY, *(FEATURES if stats else FEATURES[:6]))
 
 
-def flow_table(packets: DataFrame, **timeouts) -> DataFrame:
-    """The full flow record of every flow: identity plus the 42 ordered features."""
-    return aggregate_flows(assign_flows(packets, **timeouts))
+def flow_table(packets: DataFrame, stats: bool = True, **timeouts) -> DataFrame:
+    """The flow record of every flow: identity plus the 42 ordered features, or with
+    ``stats=False`` only protocol, volume and duration, as a meter without statistics reports."""
+    return aggregate_flows(assign_flows(packets, **timeouts), stats=stats)
 
 
 def flow_volume(flows: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerMode
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flowlens.operators.clean import explored_clean
+from flowlens.operators.clean import explored_clean, numeric_feature_columns
 from flowlens.schema import FEATURES
 
 APP = "application_name"
@@ -45,6 +46,31 @@ def index_categories(cols: list[str], invalid: str = "error") -> StringIndexer:
     )
 
 
+def index_label(df: DataFrame, label: str = "label", output: str = "label_idx") -> DataFrame:
+    """Index a text label as `output`, most frequent class first; a numeric label passes through
+    as a double. Decode predictions with IndexToString and the fitted labels."""
+    if isinstance(df.schema[label].dataType, T.StringType):
+        model = StringIndexer(inputCol=label, outputCol=output, stringOrderType="frequencyDesc").fit(df)
+        return model.transform(df)
+    return df.withColumn(output, F.col(label).cast("double"))
+
+
+def assemble_features(df: DataFrame, cols: list[str] | None = None, label: str = "label", output: str = "features_vec"):
+    """Pack columns into a vector. By default: indexed text columns (`<col>_idx`) first, then the
+    integer, long, float and double columns, each in table order; the label never counts.
+
+    Returns (assembled frame, columns used, columns ignored for their type).
+    """
+    if cols is None:
+        skip = {label, f"{label}_idx"}
+        cat, num, ignored = numeric_feature_columns(df, exclude=list(skip))
+        indexed = [c for c in num if c.endswith("_idx") and c[: -len("_idx")] in cat]
+        cols = indexed + [c for c in num if c not in indexed]
+    else:
+        ignored = []
+    return assembler(cols, output).transform(df), cols, ignored
+
+
 def assembler(cols: list[str], output: str = "features_vec") -> VectorAssembler:
     return VectorAssembler(inputCols=cols, outputCol=output, handleInvalid="error")
 

@@ -1,4 +1,4 @@
-"""Column contracts shared by every job: the 42 flow features, their vector order and types.
+"""Column definitions shared by every job: the 42 flow features, their vector order and types.
 
 The order of FEATURES fixes the slot of each feature in model vectors, so it is defined once here and
 every projection, assembler and JSON message uses it.

@@ -112,3 +112,20 @@ def test_exact_box_stats_do_not_depend_on_value_ranges(spark):
     from flowlens.schema import BOX_COLUMNS
 
     assert_same_rows(profile.box_stats(cleaned, BOX_COLUMNS, ranges=3), duck(folder, sql.FEATURE_BOX_STATS_SQL))
+
+
+def test_label_index_assembly_by_type_and_casts(spark):
+    df = spark.createDataFrame(
+        [("a", 1, 2.0, True, "x"), ("b", 2, 3.0, False, "y"), ("a", 3, 4.0, True, "x")],
+        "app string, n int, v double, flag boolean, label string",
+    )
+    indexed = fe.index_categories(["app"]).fit(df).transform(df)
+    labelled = fe.index_label(indexed)
+    assert {r.label: r.label_idx for r in labelled.collect()} == {"x": 0.0, "y": 1.0}
+    numeric = fe.index_label(df.select(F.col("n").alias("label")))
+    assert [r.label_idx for r in numeric.collect()] == [1.0, 2.0, 3.0]
+    out, used, ignored = fe.assemble_features(labelled)
+    assert used == ["app_idx", "n", "v"] and ignored == ["flag"]
+    assert out.first().features_vec.size == 3
+    cast = clean.cast_columns(df, ["n"], "double")
+    assert dict(cast.dtypes)["n"] == "double" and dict(cast.dtypes)["v"] == "double"

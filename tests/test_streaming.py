@@ -103,3 +103,21 @@ def test_live_metering_on_packet_table_matches_reference_sql(spark):
     out, ck = tempfile.mkdtemp(prefix="meter-"), tempfile.mkdtemp(prefix="meter-ck-")
     topics.land_parquet(live.meter_stream(stream), out, ck)
     assert_same_rows(spark.read.parquet(out), duck(folder, flow_sql.FLOW_TABLE_SQL))
+
+
+def test_console_and_json_sinks(spark):
+    folder = data_dir("sf0.001")
+    stream = records_stream(spark, topics.table_stream_path(folder, "broker_records"))
+    q = topics.console_sink(topics.subscribe_text(stream, "test-topic"), trigger={"availableNow": True})
+    assert not q.isActive
+    out, ck = tempfile.mkdtemp(prefix="json-"), tempfile.mkdtemp(prefix="json-ck-")
+    topics.json_stream_sink(topics.subscribe_text(stream, "test-topic"), out, ck)
+    assert spark.read.json(out).count() > 0
+
+
+def test_flow_table_without_statistics(spark):
+    folder = data_dir("sf0.001")
+    from flowlens.sources.tables import read_table
+
+    vol = flows.flow_table(read_table(spark, folder, "packets"), stats=False)
+    assert vol.columns[-6:] == ["protocol", "src2dst_packets", "dst2src_packets", "src2dst_bytes", "dst2src_bytes", "bidirectional_duration_ms"]
