@@ -35,9 +35,11 @@ def test_assignment_and_sessions_match_reference_sql(spark, scale):
     assert_same_rows(flows.idle_sessions(p), duck(folder, flow_sql.IDLE_SESSIONS_SQL))
 
 
-def test_rounds_equal_fold_for_long_sessions(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
+def test_rounds_equal_fold_for_long_sessions(spark, monkeypatch, broadcast_rows):
     folder = data_dir("sf0.001")
     monkeypatch.setattr(flows, "_FOLD_STAMPS", 3)
+    monkeypatch.setattr(flows, "_BROADCAST_FRONTIER_ROWS", broadcast_rows)
     assert_same_rows(flows.flow_table(read_table(spark, folder, "packets")), duck(folder, flow_sql.FLOW_TABLE_SQL))
 
 
