@@ -113,9 +113,14 @@ def explore(flows: DataFrame, k: int = 3, invalid: str = "error") -> Exploration
     model = Pipeline(stages=stages).fit(clean)
     # Dense vectors, so the scaler divides every slot (zeros of a sparse vector are left alone).
     assembled = model.transform(clean).withColumn("features_vec", array_to_vector(vector_to_array("features_vec")))
-    sc = scaler().fit(assembled)
+    # Cached only while the scaler and PCA are fitted; the returned rows are recomputed lazily.
+    cached = assembled.persist()
+    sc = scaler().fit(cached)
+    pca = PCA(k=k, inputCol="pca_input", outputCol="pca_features").fit(
+        sc.transform(cached).withColumn("pca_input", defined_slots())
+    )
+    cached.unpersist()
     scaled = sc.transform(assembled).withColumn("pca_input", defined_slots())
-    pca = PCA(k=k, inputCol="pca_input", outputCol="pca_features").fit(scaled)
     return Exploration(model, sc, pca, pca.transform(scaled))
 
 
