@@ -61,6 +61,8 @@ FLAG_BITS = [
 
 # Above this many frontier rows the round's lookup is a shuffle join instead of a broadcast.
 _BROADCAST_FRONTIER_ROWS = 2_000_000
+# The buckets of long sessions are broadcast to filter packets while there are at most this many.
+_BROADCAST_BUCKET_ROWS = 200_000
 # Sessions with at most this many distinct timestamps (16 bytes each) are folded in one task.
 _FOLD_STAMPS = 250_000
 
@@ -256,13 +258,23 @@ def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
     long_buckets = summary.join(long_sessions, KEY + ["session_start"], "left_semi").select(
         *KEY, "bucket", "session_start"
     )
-    stamps = (
-        canon.groupBy(*KEY, "bucket", "ts_ms")
-        .agg(F.min_by("side", "packet_id").alias("side"))
-        .join(long_buckets, KEY + ["bucket"])
-        .select(*KEY, "session_start", "ts_ms", "side", F.floor(F.col("ts_ms") / idle_ms).alias("cell"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    long_buckets = long_buckets.persist(StorageLevel.MEMORY_AND_DISK)
+    if long_buckets.limit(_BROADCAST_BUCKET_ROWS + 1).count() <= _BROADCAST_BUCKET_ROWS:
+        # Few long-session buckets: keep only their packets, map-side, before anything moves.
+        per_stamp = (
+            canon.join(F.broadcast(long_buckets), KEY + ["bucket"])
+            .groupBy(*KEY, "session_start", "ts_ms")
+            .agg(F.min_by("side", "packet_id").alias("side"))
+        )
+    else:
+        per_stamp = (
+            canon.groupBy(*KEY, "bucket", "ts_ms")
+            .agg(F.min_by("side", "packet_id").alias("side"))
+            .join(long_buckets, KEY + ["bucket"])
+        )
+    stamps = per_stamp.select(
+        *KEY, "session_start", "ts_ms", "side", F.floor(F.col("ts_ms") / idle_ms).alias("cell")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = stamps.groupBy(*KEY, "session_start").agg(F.count(F.lit(1)).alias("n")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -279,7 +291,7 @@ def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
     splits = splits.persist(StorageLevel.MEMORY_AND_DISK)
     splits.count()
     saved = splits.checkpoint(eager=True)
-    for df in (summary, stamps, sizes, splits):
+    for df in (summary, long_buckets, stamps, sizes, splits):
         df.unpersist()
     return saved
 
