@@ -307,6 +307,9 @@ def assign_flows(
     Columns: the canonical key, packet_id, ts_ms, size, tcp_flags, flow_start, direction
     (0 = src2dst, 1 = dst2src), the flow's oriented endpoints, and gaps to the previous packet of
     the flow (``piat``) and of the flow and direction (``dir_piat``), null when there is none.
+
+    The active-timeout split points are found (and checkpointed under spark.checkpoint.dir) when
+    this is called; the returned DataFrame is lazy.
     """
     if not 0 < bucket_ms <= min(idle_ms, active_ms):
         raise ValueError("bucket_ms must be positive and no wider than either timeout")
