@@ -13,6 +13,7 @@ last record cut short. A file that is not classic pcap is an error.
 
 from __future__ import annotations
 
+import functools
 import ipaddress
 import struct
 from collections.abc import Iterator
@@ -50,7 +51,9 @@ def _byte_order(content: bytes, path: str) -> str:
     raise ValueError(f"{path}: not a classic pcap file (magic {magic:#010x})")
 
 
+@functools.lru_cache(maxsize=65536)
 def _ip_text(raw: bytes) -> str:
+    """Dotted IPv4 or compressed lower-case IPv6 text; addresses repeat, so results are memoised."""
     return str(ipaddress.ip_address(raw))
 
 
