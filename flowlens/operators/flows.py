@@ -12,9 +12,10 @@ Flow rules:
 
 Plan, built for one key holding a large share of all packets:
 
-1. Packets are shuffled once on (key, time bucket) where a bucket spans ``bucket_ms`` <= idle_ms.
-   A window inside each bucket drops copies and finds in-bucket predecessors; a hot conversation is
-   spread over many buckets instead of landing in one task.
+1. Exact copies are collapsed map-side (a distinct with partial aggregation), then packets are
+   shuffled on (key, time bucket) where a bucket spans ``bucket_ms`` <= idle_ms. A window inside
+   each bucket finds in-bucket predecessors; a hot conversation is spread over many buckets instead
+   of landing in one task.
 2. Because a bucket is no wider than the idle timeout, an idle gap can only open at a bucket's first
    packet. Sessions are therefore decided on a per-bucket summary (one row per non-empty bucket),
    whose windows are partitioned by key and hold at most span / bucket_ms rows per key.
@@ -99,14 +100,14 @@ def _with_bucket(packets: DataFrame, bucket_ms: int) -> DataFrame:
 def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     """Canonical packets without copies, with in-bucket predecessors.
 
-    Adds ``bucket``, ``prev_ts`` (previous packet of the key in the bucket) and ``prev_a_ts`` /
-    ``prev_b_ts`` (previous packet sent by endpoint a / b in the bucket).
+    Copies are exact repeats, so they are removed by a distinct whose map-side partial aggregation
+    collapses them before anything is shuffled; a packet repeated a great many times never lands
+    whole in one task. Adds ``bucket``, ``prev_ts`` (previous packet of the key in the bucket) and
+    ``prev_a_ts`` / ``prev_b_ts`` (previous packet sent by endpoint a / b in the bucket).
     """
     w = Window.partitionBy(*KEY, "bucket").orderBy("ts_ms", "packet_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    p = _with_bucket(packets, bucket_ms)
-    p = p.withColumn("_copy", F.coalesce(F.lag("packet_id").over(w) == F.col("packet_id"), F.lit(False)))
-    p = p.where(~F.col("_copy")).drop("_copy")
+    p = _with_bucket(packets, bucket_ms).distinct()
     return p.select(
         "*",
         F.lag("ts_ms").over(w).alias("prev_ts"),
