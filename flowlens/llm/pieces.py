@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "▁"
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 600_000
 
 
 class PieceCoder:
@@ -32,14 +32,14 @@ class PieceCoder:
 
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.vocab_size())
-        self.scores, self.bytes_of, self._byte_ids = {}, [b""] * len(ids), [0] * 256
+        self.scores, self.bytes_of, self._byte_ids = {}, [b""] * len(ids), [b""] * 256
         for i in ids:
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self._byte_ids[int(piece[1:-1], 16)] = i
+                self._byte_ids[int(piece[1:-1], 16)] = struct.pack("<I", i)
                 self.bytes_of[i] = bytes([int(piece[1:-1], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.scores[piece] = (-math.log(i + 1), i)
+                self.scores[piece] = (-math.log(i + 1), struct.pack("<I", i))
                 self.bytes_of[i] = piece.replace(MARK, " ").encode()
         # Lengths of the pieces that end in the same three characters (shorter pieces: in all they have).
         self._lengths: dict[str, set[int]] = {}
@@ -50,47 +50,46 @@ class PieceCoder:
         self._byte_score = -2 * math.log(len(ids) + 1)
         self._known: dict[str, bytes] = {}
 
-    def split(self, words: list[str]) -> list[list[int]]:
-        """Piece ids of each marked word; neighbours that share a prefix share its work."""
+    def split(self, words: list[str]) -> list[bytes]:
+        """Packed piece ids of each marked word; neighbours that share a prefix share its work."""
         out, before = [], ""
-        best, via = [0.0], [(0, ())]
+        # Score and ids of the best split of each prefix of the current word.
+        best, path = [0.0], [b""]
         scores, ending = self.scores, self._ending
         for word in words:
-            shared, most = 0, min(len(word), len(before))
-            while shared < most and word[shared] == before[shared]:
-                shared += 1
-            del best[shared + 1 :], via[shared + 1 :]
+            shared = min(len(word), len(before))
+            while not word.startswith(before[:shared]):
+                shared -= 1
+            del best[shared + 1 :], path[shared + 1 :]
             # No piece may hold a mark that stands in the text itself.
             literal = MARK in word[1:]
             for end in range(shared + 1, len(word) + 1):
-                top, step = -math.inf, None
+                top, ids = -math.inf, b""
                 tail = word[end - 3 if end > 3 else 0 : end]
-                lengths = ending.get(tail)
-                if lengths is None:
-                    lengths = ending[tail] = tuple(sorted(set().union(*(self._lengths.get(tail[i:], ()) for i in range(len(tail))))))
-                for length in lengths:
+                for length in ending.get(tail) or self._lengths_ending(tail):
                     start = end - length
                     if start < 0:
                         break
                     found = scores.get(word[start:end])
                     if found and best[start] + found[0] > top and not (literal and MARK in word[max(start, 1) : end]):
-                        top, step = best[start] + found[0], (start, (found[1],))
+                        top, ids = best[start] + found[0], path[start] + found[1]
                 char = word[end - 1]
                 if char not in scores or literal and char == MARK:
                     raw = char.encode("utf-8", "surrogatepass")
                     value = best[end - 1] + len(raw) * self._byte_score
                     if value > top:
-                        top, step = value, (end - 1, tuple(self._byte_ids[b] for b in raw))
+                        top, ids = value, path[end - 1] + b"".join([self._byte_ids[b] for b in raw])
                 best.append(top)
-                via.append(step)
-            ids, end = [], len(word)
-            while end:
-                end, own = via[end][0], via[end][1]
-                ids.append(own)
-            out.append([i for own in reversed(ids) for i in own])
+                path.append(ids)
+            out.append(path[-1])
             before = word
         return out
 
+    def _lengths_ending(self, tail: str) -> tuple[int, ...]:
+        found = set().union(*(self._lengths.get(tail[i:], ()) for i in range(len(tail))))
+        self._ending[tail] = tuple(sorted(found)) or (1,)
+        return self._ending[tail]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         known, out = self._known, []
@@ -98,9 +97,8 @@ class PieceCoder:
             split = [t.split(" ") if t else [] for t in texts[start : start + 500]]
             if len(known) > _KNOWN_WORDS:
                 known.clear()
-            new = sorted({w for words in split for w in words if w not in known})
-            for word, ids in zip(new, self.split([MARK + w for w in new])):
-                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            new = sorted(set().union(*split).difference(known))
+            known.update(zip(new, self.split([MARK + w for w in new])))
             out += [b"".join([known[w] for w in words]) for words in split]
         return out
 

@@ -147,4 +147,4 @@ def test_shared_prefixes_give_the_best_split(coder):
     marked = sorted(pieces.MARK + w for w in vocabulary)
     score = {i: s for s, i in coder.scores.values()}
     for word, ids in zip(marked, coder.split(marked)):
-        assert sum(score[i] for i in ids) == pytest.approx(best(word))
+        assert sum(score[ids[i : i + 4]] for i in range(0, len(ids), 4)) == pytest.approx(best(word))
