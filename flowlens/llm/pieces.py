@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -107,11 +108,17 @@ class PieceCoder:
         return b"".join([table[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:].decode("utf-8", "surrogatepass")
 
 
+@cache
+def _coder(path: str) -> PieceCoder:
+    """One coder per worker process, so that its tasks share the words they know."""
+    return PieceCoder(path)
+
+
 def encode(text: Column, model: str) -> Column:
     """Piece ids as packed little-endian unsigned 32-bit integers; `model` is the vocabulary file's path."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = PieceCoder(model)
+        coder = _coder(model)
         for texts in batches:
             yield pd.Series(coder.encode(texts.tolist()))
 
@@ -122,7 +129,7 @@ def decode(ids: Column, model: str) -> Column:
     """The text that `encode` was given; null became empty."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = PieceCoder(model)
+        coder = _coder(model)
         for packed in batches:
             yield packed.map(coder.decode)
 

@@ -16,6 +16,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from flowlens.llm.common import mix64
 
 SHARD_IDS = 4_000_000
 """A shard is closed once it holds this many ids, which bounds the memory that writing and reading take."""
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 _FINGERPRINT_SEED = np.uint64(0x9E3779B97F4A7C15)
 
 _SHARD_SCHEMA = (
@@ -60,9 +61,9 @@ class WordEncoder:
         self._letters = {c: level.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         whole = self._library(self._PROBE)
         pieces = self._PROBE.split(" ")
+        self._known: dict[str, bytes] = {}
         self._by_piece = b"".join(map(self._library, pieces)) == whole
         self._by_model = self._by_piece and b"".join(map(self._piece, pieces)) == whole
-        self._known: dict[str, bytes] = {}
 
     def _pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self._code}", *ids)
@@ -74,10 +75,11 @@ class WordEncoder:
         plain = self._PLAIN.fullmatch(piece)
         if not plain:
             return self._library(piece)
-        ids = [t.id for t in self._model.tokenize(plain[1].lower().translate(self._letters))]
         if plain[2]:
-            ids += [t.id for t in self._model.tokenize(plain[2])]
-        return self._pack(ids)
+            # The word alone may be known, and is worth knowing.
+            word = self._known.get(plain[1]) or self._known.setdefault(plain[1], self._piece(plain[1]))
+            return word + self._pack([t.id for t in self._model.tokenize(plain[2])])
+        return self._pack([t.id for t in self._model.tokenize(plain[1].lower().translate(self._letters))])
 
     def encode(self, text: str) -> bytes:
         """The ids of `text` as packed little-endian integers of `width` bytes."""
@@ -102,6 +104,12 @@ class WordEncoder:
         return b"".join(out)
 
 
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, so that its tasks share the words they know."""
+    return WordEncoder(path)
+
+
 def _level_slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     return (mix64(keys.view(np.uint64) + np.uint64((level + 1) * int(_FINGERPRINT_SEED) % (1 << 64))) % np.uint64(size)).astype(np.int64)
 
@@ -173,7 +181,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: s
     """Encode every text, append `end_id`, and write the ids to shards at `path` in ascending key order."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         end = encoder._pack([end_id])
         part, seq, held, keys, ids = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
