@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,20 +24,27 @@ CSV_SPELLING = {
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV files.
 
-    With a declared schema, header names are matched to schema columns by name (any order); the
-    first file's header decides the order of fields in the files. Without one, types are inferred,
-    which costs an extra pass over the data.
+    With a declared schema, each file's header names are matched to schema columns by name, in any
+    order; finding the headers costs an extra pass over the lines. Without one, types are inferred.
     """
     reader = spark.read.option("header", True).options(**CSV_SPELLING)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    header = spark.read.option("header", True).csv(path).columns
     declared = {f.name: f.dataType for f in schema.fields}
-    missing = [n for n in declared if n not in header]
-    if missing:
-        raise ValueError(f"CSV files lack declared columns: {missing}")
-    file_schema = T.StructType([T.StructField(h, declared.get(h, T.StringType())) for h in header])
-    return reader.schema(file_schema).csv(path).select(*[F.col(f.name) for f in schema.fields])
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    # Only a header names every declared column.
+    names_all = reduce(lambda a, b: a & b, (F.contains(F.col("value"), F.lit(n)) for n in declared))
+    found = lines.groupBy("file").agg(F.min(F.when(names_all, F.col("value"))).alias("header"))
+    by_header = {r.header: r.files for r in found.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
+    parts = []
+    for header, files in by_header.items():
+        columns = next(csv.reader([header or ""]), [])
+        missing = [n for n in declared if n not in columns]
+        if missing:
+            raise ValueError(f"CSV files lack declared columns: {missing}")
+        file_schema = T.StructType([T.StructField(h, declared.get(h, T.StringType())) for h in columns])
+        parts.append(reader.schema(file_schema).csv(files).select(*[F.col(f.name) for f in schema.fields]))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
 
 
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", header: bool = False) -> None:

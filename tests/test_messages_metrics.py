@@ -5,10 +5,12 @@ import json
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlens.functions import messages, metrics
 from flowlens.operators.clean import fill_defaults
 from flowlens.schema import FEATURES
+from flowlens.sources.csv import csv_scan
 
 
 def test_decode_keeps_malformed_rows_flagged(spark):
@@ -65,3 +67,18 @@ def test_scores_on_hand_case_match_the_evaluator(spark):
     assert per["BENIGN"].precision == pytest.approx(3 / 5) and per["ANOMALY"].recall == pytest.approx(1 / 3)
     empty = metrics.detection_scores(df.where(F.lit(False))).first()
     assert (empty.rows, empty.accuracy) == (0, 0.0) or empty.rows is None
+
+
+def test_trailing_text_and_quoted_numbers_are_corrupt(spark):
+    # Deliberately malformed messages, made up for the test.
+    bad = ['{"protocol": 6}{"protocol": 7}', '{"protocol": 6} xyz', '{"protocol": 6},{"protocol": 7}', '{"protocol": "NaN"}', '{"protocol": "Infinity"}']
+    good = ['{"protocol": 6}', ' {"protocol": NaN, "other": "NaN"} ', "{}"]
+    df = spark.createDataFrame([(m,) for m in bad + good], "value string")
+    assert {r.value: r.corrupt for r in messages.json_decode(df, keep=["value"]).collect()} == {m: True for m in bad} | {m: False for m in good}
+
+
+def test_csv_columns_are_matched_by_name_in_every_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n4,3\n")
+    rows = csv_scan(spark, str(tmp_path), T.StructType([T.StructField("x", T.LongType()), T.StructField("y", T.LongType())]))
+    assert sorted(map(tuple, rows.collect())) == [(1, 2), (3, 4)]

@@ -121,3 +121,16 @@ def test_flow_table_without_statistics(spark):
 
     vol = flows.flow_table(read_table(spark, folder, "packets"), stats=False)
     assert vol.columns[-6:] == ["protocol", "src2dst_packets", "dst2src_packets", "src2dst_bytes", "dst2src_bytes", "bidirectional_duration_ms"]
+
+
+def test_subscribe_keeps_records_of_a_lagging_partition(spark, tmp_path):
+    """One partition is four days behind; one file per micro-batch must land what one batch does."""
+    day = 86_400
+    for i, (partition, start) in enumerate([(0, 10 * day), (1, 6 * day), (0, 11 * day)]):
+        rows = [("t", partition, 100 * i + k, start + k, bytearray(b"x")) for k in range(5)]
+        df = spark.createDataFrame(rows, "topic string, partition int, offset long, s long, value binary")
+        df = df.select("topic", "partition", "offset", F.timestamp_seconds("s").alias("timestamp"), F.lit(None).cast("binary").alias("key"), "value")
+        df.coalesce(1).write.parquet(str(tmp_path / "src" / f"f={i}"))
+    stream = records_stream(spark, str(tmp_path / "src" / "*" / "*.parquet"), max_files_per_trigger=1)
+    topics.land_parquet(topics.subscribe_text(stream, "t"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 15
