@@ -46,9 +46,10 @@ def select_features(df: DataFrame, cols: list[str] = FEATURES, label: str | None
     return df.select(*out)
 
 
-def select_available(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Ordered projection that skips columns the table lacks."""
-    return df.select(*[c for c in cols if c in df.columns])
+def select_available(df: DataFrame, cols: list[str] = FEATURES, label: str = "label") -> DataFrame:
+    """Ordered projection onto those of `cols` that the table has, and its label (matched ignoring case), if any."""
+    labels = [F.col(c).alias(label) for c in df.columns if c.lower() == label.lower() and c not in cols]
+    return df.select(*[c for c in cols if c in df.columns], *labels[:1])
 
 
 def pad_features(df: DataFrame, cols: list[str] = FEATURES, dtype: str = "double") -> DataFrame:

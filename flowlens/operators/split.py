@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 _SPAN = 4294967296  # 2**32, the range of the first 8 hex digits of a digest
 
 
-def keyed_bucket(key: Column, seed: int = 42) -> Column:
-    """First 8 hex digits of MD5('<seed>:<key>') as an unsigned number in [0, 2**32)."""
+def keyed_bucket(key: Column, seed: int = 42, word: int = 0) -> Column:
+    """Eight hex digits of MD5('<seed>:<key>') as an unsigned number in [0, 2**32): the first eight, or those of a
+    later `word` for a draw that is independent of the first."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+    return F.conv(F.substring(digest, 8 * word + 1, 8), 16, 10).cast("long")
 
 
 def keyed_split(df: DataFrame, key: str, train_weight: float = 0.7, seed: int = 42) -> DataFrame:

@@ -6,6 +6,8 @@ Each function takes a session and the folder holding the project's tables and re
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -70,22 +72,28 @@ def _exploration(spark: SparkSession, folder: str) -> fe.Exploration:
 
 
 def feature_assemble(spark: SparkSession, folder: str) -> DataFrame:
-    exp = _exploration(spark, folder)
-    return exp.rows.select("flow_id", vector_to_array("features_vec").alias("features_vec"))
+    _, rows = fe.assemble_explored(flow_records(spark, folder))
+    return rows.select("flow_id", vector_to_array("features_vec").alias("features_vec"))
 
 
 def feature_standard_scale(spark: SparkSession, folder: str) -> DataFrame:
-    exp = _exploration(spark, folder)
-    return exp.rows.select("flow_id", vector_to_array("features_scaled").alias("features_scaled"))
+    _, rows = fe.scale_explored(flow_records(spark, folder))
+    return rows.select("flow_id", vector_to_array("features_scaled").alias("features_scaled"))
+
+
+def scaled_volume_columns(spark: SparkSession, folder: str, names: list[str] = BOX_COLUMNS) -> DataFrame:
+    """The named columns out of every clean flow's scaled vector, for plotting after normalisation."""
+    _, rows = fe.scale_explored(flow_records(spark, folder))
+    return rows.select("flow_id", *fe.vector_slots("features_scaled", names, fe.EXPLORATION_SLOTS, "_scaled"))
 
 
 def feature_scale_factors(spark: SparkSession, folder: str) -> DataFrame:
-    return fe.scale_factors(_exploration(spark, folder))
+    return fe.scale_factors(spark, fe.scale_explored(flow_records(spark, folder))[0])
 
 
 def flow_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     exp = _exploration(spark, folder)
-    return exp.rows.select("flow_id", *fe.vector_slots(exp.rows, "pca_features", ["pc1", "pc2", "pc3"]))
+    return exp.rows.select("flow_id", *fe.vector_slots("pca_features", fe.COMPONENTS, fe.COMPONENTS))
 
 
 def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +179,7 @@ def exploration_job(flows: DataFrame) -> dict[str, DataFrame]:
         "flow_id",
         F.col(fe.APP_IDX).cast("int").alias(fe.APP_IDX),
         vector_to_array("features_scaled").alias("features_scaled"),
-        *fe.vector_slots(exp.rows, "pca_features", ["pc1", "pc2", "pc3"]),
+        *fe.vector_slots("pca_features", fe.COMPONENTS, fe.COMPONENTS),
     )
     return {
         "projection": projection,
@@ -185,5 +193,9 @@ def exploration_job(flows: DataFrame) -> dict[str, DataFrame]:
 
 
 def flow_preprocess(spark: SparkSession, folder: str) -> DataFrame:
-    """The exploration job's projection: application index, scaled vector and three components."""
-    return exploration_job(flow_records(spark, folder))["projection"]
+    """The exploration job: write the projection (application index, scaled vector, three components) and every
+    report beside it, each to a folder of its own; return the projection."""
+    out = fresh_dir(spark, "exploration")
+    for name, table in exploration_job(flow_records(spark, folder)).items():
+        table.write.parquet(os.path.join(out, name))
+    return spark.read.parquet(os.path.join(out, "projection"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, PCAModel, StandardScaler, StandardScalerModel, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from flowlens.schema import FEATURES
 APP = "application_name"
 APP_IDX = "application_name_idx"
 EXPLORATION_SLOTS = [APP_IDX] + FEATURES
+COMPONENTS = ["pc1", "pc2", "pc3"]
 
 
 def category_index(df: DataFrame, col: str, count_name: str = "flows", idx_name: str = "idx") -> DataFrame:
@@ -88,10 +89,6 @@ class Exploration:
     pca: PCAModel
     rows: DataFrame
 
-    @property
-    def scaler_std(self) -> list[float]:
-        return list(self.scaler.std.toArray())
-
 
 def defined_slots(scaled: str = "features_scaled"):
     """PCA input: the scaled vector with undefined slots set to 0.
@@ -103,8 +100,8 @@ def defined_slots(scaled: str = "features_scaled"):
     return array_to_vector(F.transform(vector_to_array(scaled), lambda x: F.nanvl(x, F.lit(0.0))))
 
 
-def explore(flows: DataFrame, k: int = 3, invalid: str = "error") -> Exploration:
-    """Fit and apply index, assembler, scaler and PCA on the exploration's clean rows."""
+def assemble_explored(flows: DataFrame, invalid: str = "error") -> tuple[PipelineModel, DataFrame]:
+    """Fit and apply the application index and the assembler on the exploration's clean rows."""
     clean = explored_clean(flows)
     stages = [
         StringIndexer(inputCol=APP, outputCol=APP_IDX, handleInvalid=invalid, stringOrderType="frequencyDesc"),
@@ -112,7 +109,19 @@ def explore(flows: DataFrame, k: int = 3, invalid: str = "error") -> Exploration
     ]
     model = Pipeline(stages=stages).fit(clean)
     # Dense vectors, so the scaler divides every slot (zeros of a sparse vector are left alone).
-    assembled = model.transform(clean).withColumn("features_vec", array_to_vector(vector_to_array("features_vec")))
+    return model, model.transform(clean).withColumn("features_vec", array_to_vector(vector_to_array("features_vec")))
+
+
+def scale_explored(flows: DataFrame) -> tuple[StandardScalerModel, DataFrame]:
+    """Fit and apply index, assembler and scaler on the exploration's clean rows."""
+    _, assembled = assemble_explored(flows)
+    fitted = scaler().fit(assembled)
+    return fitted, fitted.transform(assembled)
+
+
+def explore(flows: DataFrame, k: int = 3, invalid: str = "error") -> Exploration:
+    """Fit and apply index, assembler, scaler and PCA on the exploration's clean rows."""
+    model, assembled = assemble_explored(flows, invalid)
     # Cached only while the scaler and PCA are fitted; the returned rows are recomputed lazily.
     cached = assembled.persist()
     sc = scaler().fit(cached)
@@ -124,16 +133,15 @@ def explore(flows: DataFrame, k: int = 3, invalid: str = "error") -> Exploration
     return Exploration(model, sc, pca, pca.transform(scaled))
 
 
-def vector_slots(df: DataFrame, vector: str, names: list[str]) -> list:
-    """Columns for the first len(names) slots of a vector column."""
+def vector_slots(vector: str, names: list[str], slots: list[str], suffix: str = "") -> list:
+    """Columns `<name><suffix>` for the slots called `names` of a vector whose slots are called `slots`, in order."""
     arr = vector_to_array(vector)
-    return [arr[i].alias(n) for i, n in enumerate(names)]
+    return [arr[slots.index(n)].alias(n + suffix) for n in names]
 
 
-def scale_factors(exp: Exploration) -> DataFrame:
+def scale_factors(spark: SparkSession, fitted: StandardScalerModel) -> DataFrame:
     """The fitted scaler: one row per slot with its sample standard deviation."""
-    spark = exp.rows.sparkSession
-    rows = [(i, n, float(s)) for i, (n, s) in enumerate(zip(EXPLORATION_SLOTS, exp.scaler_std))]
+    rows = [(i, n, float(s)) for i, (n, s) in enumerate(zip(EXPLORATION_SLOTS, fitted.std.toArray()))]
     return spark.createDataFrame(rows, "slot int, column_name string, stddev double")
 
 

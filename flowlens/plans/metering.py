@@ -14,10 +14,11 @@ from pyspark.sql import types as T
 from flowlens.functions.messages import json_encode
 from flowlens.operators import flows as fl
 from flowlens.operators.application import flow_application as lookup_application
-from flowlens.schema import FEATURES, FLOW_IDENTITY, FLOW_TOPIC, VOLUME_FEATURES, feature_type
+from flowlens.operators.clean import pad_features
+from flowlens.schema import FEATURES, FLOAT_FEATURES, FLOW_IDENTITY, FLOW_KEY, FLOW_TOPIC, VOLUME_FEATURES, feature_type
 from flowlens.session import fresh_dir
 from flowlens.sources import broker, csv, pcap
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import landed, read_table
 
 # Columns of an exported flow CSV: identity, protocol, application name, the other 41 features.
 FLOW_EXPORT_SCHEMA = T.StructType(
@@ -80,9 +81,10 @@ def capture_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 def capture_flow_export(spark: SparkSession, folder: str) -> DataFrame:
     """The collector job: captures to flows with application names, written as headed CSV.
 
-    Returns the rows read back from the written folder.
+    Captures are decoded once, as the meter scans its packets several times. Returns the rows read back from the
+    written folder.
     """
-    decoded = pcap.pcap_packets(read_table(spark, folder, "capture_files"))
+    decoded = landed(capture_packet_scan(spark, folder), "decoded-packets")
     flows = fl.flow_table(decoded)
     named = lookup_application(flows, read_table(spark, folder, "services")).drop("category")
     out = named.select(*[f.name for f in FLOW_EXPORT_SCHEMA.fields])
@@ -91,6 +93,47 @@ def capture_flow_export(spark: SparkSession, folder: str) -> DataFrame:
     return csv.csv_scan(spark, path, FLOW_EXPORT_SCHEMA)
 
 
+def meter_agreement(captured: DataFrame, exported: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Compare the flows of two packet tables that saw the same traffic, one row per flow on either side.
+
+    `status` is agrees, differs, capture_only or rows_only, and `differing_features` names what differs. Fractional
+    features may differ by `tolerance`, relative to the greater value where that exceeds 1.
+    """
+    sides = [
+        fl.flow_table(packets).select(*FLOW_KEY, F.struct(*FEATURES).alias(name))
+        for packets, name in ((captured, "a"), (exported, "b"))
+    ]
+
+    def differs(feature: str):
+        a, b = F.col(f"a.{feature}"), F.col(f"b.{feature}")
+        if feature in FLOAT_FEATURES:
+            return F.abs(a - b) > tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        return a != b
+
+    def packet_count(side: str):
+        return F.col(f"{side}.src2dst_packets") + F.col(f"{side}.dst2src_packets")
+
+    both = sides[0].join(sides[1], FLOW_KEY, "full").select(
+        *FLOW_KEY,
+        packet_count("a").alias("capture_packet_count"),
+        packet_count("b").alias("row_packet_count"),
+        F.array_compact(F.array(*[F.when(differs(f), F.lit(f)) for f in FEATURES])).alias("differing_features"),
+    )
+    status = (
+        F.when(F.col("row_packet_count").isNull(), "capture_only")
+        .when(F.col("capture_packet_count").isNull(), "rows_only")
+        .when(F.size("differing_features") > 0, "differs")
+        .otherwise("agrees")
+    )
+    return both.select(*FLOW_KEY, status.alias("status"), "capture_packet_count", "row_packet_count", "differing_features")
+
+
+def capture_meter_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit the capture decoder: its flows against those of the packet rows the sensors exported themselves."""
+    decoded = landed(capture_packet_scan(spark, folder), "decoded-packets")
+    return meter_agreement(decoded, read_table(spark, folder, "sensor_packets"))
+
+
 def flow_publishing(spark: SparkSession, folder: str, topic: str = FLOW_TOPIC) -> DataFrame:
     """The producer job: one keyless JSON message of the 42 features per metered flow.
 
@@ -105,11 +148,8 @@ def flow_publishing(spark: SparkSession, folder: str, topic: str = FLOW_TOPIC) -
 def volume_flow_messages(spark: SparkSession, folder: str, topic: str = FLOW_TOPIC) -> DataFrame:
     """Messages as the live meter sends them without statistics: volume features, the rest null."""
     vol = fl.aggregate_flows(fl.assign_flows(packets(spark, folder)), stats=False)
-    padded = vol.select(
-        *[F.col(f) if f in VOLUME_FEATURES else F.lit(None).cast(feature_type(f)).alias(f) for f in FEATURES]
-    )
     path = fresh_dir(spark, "volume-topic")
-    broker.publish_to_folder(json_encode(padded), path, topic)
+    broker.publish_to_folder(json_encode(pad_features(vol)), path, topic)
     return spark.read.parquet(path).select(F.col("value").cast("string").alias("value"))
 
 
