@@ -80,19 +80,19 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     width = max(1, int(len(starts) ** 0.5))
     groups = [starts[i : i + width] for i in range(0, len(starts), width)] or [[0]]
     longs = lambda values: F.array(*(F.lit(v).cast("long") for v in values))
-    k, g, at, role = (fresh_name(docs, c) for c in ("order_key", "range_group", "range", "role"))
+    k, g, at, role, places = (fresh_name(docs, c) for c in ("order_key", "range_group", "range", "role", "places"))
     keep = [F.col(f"`{c}`") for c in docs.columns]
     count = lambda values: F.size(F.filter(values, lambda s: s <= F.col(k)))
     rows = docs.withColumn(k, order).withColumn(g, count(longs([x[0] for x in groups])) - 1)
     fine = F.get(F.array(*map(longs, groups)), F.col(g))
     opens = F.array_contains(fine, F.col(k))
     own = F.col(g) * width + count(fine) - 1
-    rows = rows.withColumn("places", F.array_compact(F.array(
+    rows = rows.withColumn(places, F.array_compact(F.array(
         F.struct(own.alias("at"), F.lit(0).alias("role")),
         F.when(opens & (F.col(k) != F.lit(first)), F.struct((own - 1).alias("at"), F.lit(1).alias("role"))),
         F.when(F.col(k) == F.lit(first), F.struct(F.lit(len(starts) - 1).alias("at"), F.lit(2).alias("role"))),
     )))
-    rows = rows.select(*keep, k, F.explode("places").alias(at)).select(*keep, k, F.col(f"{at}.role").alias(role), F.col(f"{at}.at").alias(at))
+    rows = rows.select(*keep, k, F.explode(places).alias(at)).select(*keep, k, F.col(f"{at}.role").alias(role), F.col(f"{at}.at").alias(at))
     follow = Window.partitionBy(at).orderBy(role, k, *(F.col(f"`{c}`") for c in columns))
     led = rows.select(*keep, role, *(F.lead(f"`{c}`").over(follow).alias(f"next_{c}") for c in columns))
     return led.where(F.col(role) == 0).drop(role)

@@ -138,7 +138,10 @@ def fit_on(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang
     ranked = labelled.select(F.col(key).alias("key"), F.col(lang).alias("lang")).withColumn("n", F.row_number().over(order))
     keys = [r.key for r in ranked.where(F.col("n") <= SAMPLE_PER_LANGUAGE).select("key").distinct().collect()]
     sample = labelled.where(F.col(key).isin(keys)).select(F.col(text).alias("t"), F.col(lang).alias("l"), F.col(key).alias("k"))
-    rows = sorted(sample.distinct().collect(), key=lambda r: (r.k, r.l, r.t))
+    # One key may stand for any number of rows, so the bound is applied to the rows themselves too.
+    own = Window.partitionBy("l").orderBy(F.xxhash64("k"), "k", "t")
+    sample = sample.distinct().withColumn("n", F.row_number().over(own)).where(F.col("n") <= SAMPLE_PER_LANGUAGE)
+    rows = sorted(sample.collect(), key=lambda r: (r.k, r.l, r.t))
     return fit([r.t for r in rows], [r.l for r in rows])
 
 

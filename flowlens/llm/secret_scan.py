@@ -75,7 +75,8 @@ def scan(docs: DataFrame, out: str, text: str = "text", owner: str = "source", r
     """The columns `keep` of `docs` (all by default) and a struct column `out` with what its text holds.
 
     The struct has n_assign, n_access, n_hex, base_sha256 and `secrets`, an array of (start, kind, end,
-    live) by start. Fixed-pattern spans are always listed; an added word only if it looks live.
+    live, owners, repositories) by start, the last two saying how widely the secret is copied.
+    Fixed-pattern spans are always listed; an added word only if it looks live.
     """
     keep = docs.columns if keep is None else keep
     find = F.pandas_udf(_find, _FOUND)
@@ -90,10 +91,10 @@ def scan(docs: DataFrame, out: str, text: str = "text", owner: str = "source", r
     # Count owners from distinct (secret, owner, repository) rows, so a secret that one source repeats
     # a million times weighs one row.
     spread = spans.select("secret", "owner", "repository").distinct().groupBy("secret", "owner").agg(F.count("*").alias("n"))
-    spread = spread.groupBy("secret").agg(F.count("*").alias("owners"))
+    spread = spread.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
     judged = spans.join(spread, "secret").withColumn("live", F.col("owners") < COPIED_OWNERS)
     judged = judged.where((F.col("kind") < 3) | F.col("live"))
-    listed = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "live"))).alias("secrets"))
+    listed = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "live", "owners", "repositories"))).alias("secrets"))
     fields = [F.col(f"scan.{c}").alias(c) for c in ("n_assign", "n_access", "n_hex", "base_sha256")]
     return found.join(listed, "row", "left").select(
         *(F.col(f"keep{i}").alias(c) for i, c in enumerate(keep)), F.struct(*fields, "secrets").alias(out)

@@ -148,3 +148,18 @@ def test_shared_prefixes_give_the_best_split(coder):
     score = {i: s for s, i in coder.scores.values()}
     for word, ids in zip(marked, coder.split(marked)):
         assert sum(score[ids[i : i + 4]] for i in range(0, len(ids), 4)) == pytest.approx(best(word))
+
+
+def test_language_sample_stays_bounded_when_rows_share_a_key(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 5)
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda texts, labels: seen.extend(labels))
+    rows = [(7, f"text {i}", "en", "s", 6) for i in range(50)] + [(8, "texte", "fr", "s", 5)]
+    language.fit_on(spark.createDataFrame(rows, DOCS), F.lit(True))
+    assert sorted(seen) == ["en"] * 5 + ["fr"]
+
+
+def test_next_row_keeps_columns_with_clashing_names(spark):
+    rows = spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "k long, places string, role long")
+    got = fingerprints.with_next(rows, "k", ["places"]).collect()
+    assert sorted((r.k, r.places, r.role, r.next_places) for r in got) == [(1, "a", 10, "b"), (2, "b", 20, "a")]
