@@ -33,6 +33,7 @@ LENGTH = 100
 GRAM = 32
 WIDE = 4096
 _OWNED = LENGTH - GRAM + 1
+_SORTED_ROWS = 1000
 _STRETCHES = "anchor array<long>, stretch array<long>, start array<int>, extra array<int>"
 _PIECES = "array<struct<anchor:long,start:int,body:binary>>"
 
@@ -101,9 +102,11 @@ def repeated(bodies: list[bytes], doc: np.ndarray, start: np.ndarray) -> np.ndar
     doc, start = np.repeat(doc, counts), np.repeat(start, counts) + within
     by_place = np.lexsort((start, doc))
     text = np.frombuffer(b"".join(bodies), np.uint8)
-    suffixes = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[places[by_place]].copy().view(f"S{LENGTH}").ravel()
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[places[by_place]]
+    suffixes = np.ascontiguousarray(suffixes).view(f"S{LENGTH}").ravel()
     order = np.argsort(suffixes, kind="stable")
-    reaches = np.concatenate([[False], suffixes[order[1:]] == suffixes[order[:-1]]])
+    suffixes = suffixes[order]
+    reaches = np.concatenate([[False], suffixes[1:] == suffixes[:-1]])
     hits = by_place[order[reaches]]
     return np.stack([doc[hits], start[hits]], axis=1)
 
@@ -111,9 +114,14 @@ def repeated(bodies: list[bytes], doc: np.ndarray, start: np.ndarray) -> np.ndar
 def _sort_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Batches come sorted by anchor; an anchor's rows are held until the next anchor begins."""
 
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        hits = repeated(rows["body"].tolist(), rows["doc"].to_numpy(np.int64), rows["start"].to_numpy(np.int64))
-        return pd.DataFrame({"doc": hits[:, 0], "start": hits[:, 1], "extra": 0})
+    def solve(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        # About `_SORTED_ROWS` rows at a time, never part of an anchor: every suffix takes LENGTH bytes of memory.
+        anchors, at = rows["anchor"].to_numpy(), 0
+        while at < len(rows):
+            end = int(np.searchsorted(anchors, anchors[min(at + _SORTED_ROWS, len(rows)) - 1], side="right"))
+            part, at = rows.iloc[at:end], end
+            hits = repeated(part["body"].tolist(), part["doc"].to_numpy(np.int64), part["start"].to_numpy(np.int64))
+            yield pd.DataFrame({"doc": hits[:, 0], "start": hits[:, 1], "extra": 0})
 
     held = None
     for batch in batches:
@@ -121,10 +129,10 @@ def _sort_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors = held["anchor"].to_numpy()
         cut = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
         if cut:
-            yield solve(held.iloc[:cut])
+            yield from solve(held.iloc[:cut])
             held = held.iloc[cut:]
     if held is not None and len(held):
-        yield solve(held)
+        yield from solve(held)
 
 
 def _remove(packed: pd.Series, spans: pd.Series) -> pd.DataFrame:
