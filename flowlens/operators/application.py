@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
-# The service table is a lookup of well-known ports; it is broadcast only while it stays this small.
-BROADCAST_SERVICE_ROWS = 100_000
-
 
 def _service_lookup(services: DataFrame) -> DataFrame:
-    """One row per (protocol, port): the service with the lowest service_id."""
-    return services.groupBy("protocol", "port").agg(
+    """One row per (protocol, port): the service with the lowest service_id.
+
+    Numbers that no packet can carry are left out, so ports bound the lookup's size, not the table.
+    """
+    real = services.where(F.col("protocol").between(0, 255) & F.col("port").between(0, 65535))
+    return real.groupBy("protocol", "port").agg(
         F.min_by(F.struct("application_name", "category"), "service_id").alias("svc")
     )
 
@@ -21,12 +22,10 @@ def _service_lookup(services: DataFrame) -> DataFrame:
 def flow_application(flows: DataFrame, services: DataFrame) -> DataFrame:
     """Add application_name and category: match dst_port, then src_port, else 'Unknown'.
 
-    A null port counts as 0. The lookup joins are broadcast when the service table is small,
-    which it is checked to be; otherwise they fall back to shuffle joins.
+    A null port counts as 0. The lookup holds a row per port at most and is always broadcast, so
+    flows to a popular port never meet in one task.
     """
-    lookup = _service_lookup(services)
-    small = services.limit(BROADCAST_SERVICE_ROWS + 1).count() <= BROADCAST_SERVICE_ROWS
-    side = F.broadcast(lookup) if small else lookup
+    side = F.broadcast(_service_lookup(services))
     dst = side.select(F.col("protocol").alias("_dp"), F.col("port").alias("_dport"), F.col("svc").alias("_dsvc"))
     src = side.select(F.col("protocol").alias("_sp"), F.col("port").alias("_sport"), F.col("svc").alias("_ssvc"))
     base = flows.drop("application_name", "category")

@@ -1,9 +1,10 @@
 """Classic packet-capture files to packet rows.
 
 Files arrive as a binary-file listing (path, modification_time, length, content), for example from
-``spark.read.format("binaryFile")``. Each file is decoded inside one task by ``mapInPandas``; the
-decoded packets are emitted in bounded chunks, and flows are grouped only after decoding, so a
-conversation may continue across rotated files. Parallelism is one task per file.
+``spark.read.format("binaryFile")``. Each file is decoded inside one task by ``mapInPandas``: one walk
+finds the records, then the headers of a bounded chunk of records are read at once. Flows are grouped
+only after decoding, so a conversation may continue across rotated files. Parallelism is one task per
+file.
 
 Format: a 24-byte global header whose magic gives the byte order, then records of a 16-byte header
 (seconds, microseconds, captured length, original length) and the captured bytes. Frames are
@@ -13,11 +14,12 @@ last record cut short. A file that is not classic pcap is an error.
 
 from __future__ import annotations
 
-import functools
 import ipaddress
 import struct
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,115 +53,99 @@ def _byte_order(content: bytes, path: str) -> str:
     raise ValueError(f"{path}: not a classic pcap file (magic {magic:#010x})")
 
 
-@functools.lru_cache(maxsize=65536)
-def _ip_text(raw: bytes) -> str:
-    """Dotted IPv4 or compressed lower-case IPv6 text; addresses repeat, so results are memoised."""
-    return str(ipaddress.ip_address(raw))
-
-
-def _decode_frame(frame: bytes) -> tuple | None:
-    """(vlan_id, src, sport, dst, dport, protocol, tcp_flags) of an IP frame, else None."""
-    if len(frame) < 14:
-        return None
-    off = 12
-    ethertype = int.from_bytes(frame[off : off + 2], "big")
-    vlan = 0
-    off += 2
-    if ethertype == ETH_VLAN:
-        if len(frame) < off + 4:
-            return None
-        vlan = int.from_bytes(frame[off : off + 2], "big") & 0x0FFF
-        ethertype = int.from_bytes(frame[off + 2 : off + 4], "big")
-        off += 4
-    if ethertype == ETH_IPV4:
-        if len(frame) < off + 20:
-            return None
-        ihl = (frame[off] & 0x0F) * 4
-        proto = frame[off + 9]
-        src, dst = _ip_text(frame[off + 12 : off + 16]), _ip_text(frame[off + 16 : off + 20])
-        l4 = off + ihl
-    elif ethertype == ETH_IPV6:
-        if len(frame) < off + 40:
-            return None
-        proto = frame[off + 6]
-        src, dst = _ip_text(frame[off + 8 : off + 24]), _ip_text(frame[off + 24 : off + 40])
-        l4 = off + 40
-    else:
-        return None
-    sport = dport = flags = 0
-    if proto in (6, 17) and len(frame) >= l4 + 4:
-        sport = int.from_bytes(frame[l4 : l4 + 2], "big")
-        dport = int.from_bytes(frame[l4 + 2 : l4 + 4], "big")
-    if proto == 6 and len(frame) >= l4 + 14:
-        flags = frame[l4 + 13]
-    return vlan, src, sport, dst, dport, proto, flags
-
-
-def _records(content: bytes, path: str):
-    """Yield (record number, ts_ms, original length, frame) of complete records, then a final
-    (None, truncated) marker."""
+def _record_starts(content: bytes, path: str) -> tuple[str, np.ndarray, bool]:
+    """Byte order, the place of each complete record, and whether bytes of a cut one follow."""
     order = _byte_order(content, path)
-    _, _, _, _, _, linktype = struct.unpack(order + "HHiIII", content[4:24])
+    linktype = struct.unpack(order + "I", content[20:24])[0]
     if linktype != LINKTYPE_ETHERNET:
         raise ValueError(f"{path}: link type {linktype} is not Ethernet")
-    off, n, end = 24, 0, len(content)
-    rec = struct.Struct(order + "IIII")
-    while off + 16 <= end:
-        sec, usec, incl, orig = rec.unpack_from(content, off)
-        if off + 16 + incl > end:
+    captured = struct.Struct(order + "I").unpack_from
+    starts, at, end = array("q"), 24, len(content)
+    while at + 16 <= end:
+        after = at + 16 + captured(content, at + 8)[0]
+        if after > end:
             break
-        yield n, sec * 1000 + usec // 1000, orig, content[off + 16 : off + 16 + incl]
-        off += 16 + incl
-        n += 1
-    yield None, off < end
+        starts.append(at)
+        at = after
+    return order, np.frombuffer(starts, np.int64), at < end
+
+
+def _address_texts(data: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """Dotted IPv4 or compressed lower-case IPv6 text at each place; each distinct address is written once."""
+    raw = np.ascontiguousarray(data[places[:, None] + np.arange(width)]).view(f"V{width}").ravel()
+    codes, distinct = pd.factorize(pd.Series(raw.tolist(), dtype=object))
+    return np.array([str(ipaddress.ip_address(bytes(d))) for d in distinct], object)[codes]
+
+
+def _decode_records(data: np.ndarray, starts: np.ndarray, order: str) -> tuple[np.ndarray, pd.DataFrame]:
+    """Times (ms) of the records at `starts`, and their IP packets, indexed by the record's position."""
+    head = np.ascontiguousarray(data[starts[:, None] + np.arange(16)]).view(order + "u4").astype(np.int64)
+    ts_ms, captured, frame = head[:, 0] * 1000 + head[:, 1] // 1000, head[:, 2], starts + 16
+
+    def number(offset, width: int) -> np.ndarray:
+        """Big-endian number at `offset` of each frame; to be used only where the frame reaches that far."""
+        value = np.zeros(len(frame), np.int64)
+        for i in range(width):
+            value = value << 8 | data[np.minimum(frame + offset + i, len(data) - 1)]
+        return value
+
+    tagged = number(12, 2) == ETH_VLAN
+    kind = np.where(tagged, number(16, 2), number(12, 2))
+    net = np.where(tagged, 18, 14)
+    v4 = (kind == ETH_IPV4) & (captured >= net + 20)
+    v6 = (kind == ETH_IPV6) & (captured >= net + 40)
+    protocol = number(net + np.where(v4, 9, 6), 1)
+    transport = net + np.where(v4, (number(net, 1) & 0x0F) * 4, 40)
+    ports = np.isin(protocol, (6, 17)) & (captured >= transport + 4)
+    flagged = (protocol == 6) & (captured >= transport + 14)
+    src, dst = np.full(len(frame), None, object), np.full(len(frame), None, object)
+    for own, first, width in ((v4, 12, 4), (v6, 8, 16)):
+        if own.any():
+            places = (frame + net + first)[own]
+            src[own], dst[own] = _address_texts(data, places, width), _address_texts(data, places + width, width)
+    packets = pd.DataFrame({
+        "ts_ms": ts_ms,
+        "src_ip": src,
+        "src_port": np.where(ports, number(transport, 2), 0),
+        "dst_ip": dst,
+        "dst_port": np.where(ports, number(transport + 2, 2), 0),
+        "protocol": protocol,
+        "vlan_id": np.where(tagged, number(14, 2) & 0x0FFF, 0),
+        "size": head[:, 3],
+        "tcp_flags": np.where(flagged, number(transport + 13, 1), 0),
+    })
+    return ts_ms, packets[v4 | v6]
 
 
 def decode_file(path: str, content: bytes, file_rank: int) -> Iterator[pd.DataFrame]:
     """Packets of one capture file, in chunks of at most CHUNK_ROWS rows."""
-    cols = [f.name for f in PACKET_SCHEMA.fields]
-    rows: list[tuple] = []
-    for item in _records(content, path):
-        if item[0] is None:
-            break
-        n, ts_ms, orig, frame = item
-        d = _decode_frame(frame)
-        if d is None:
-            continue
-        vlan, src, sport, dst, dport, proto, flags = d
-        rows.append((file_rank * FILE_STRIDE + n, ts_ms, src, sport, dst, dport, proto, vlan, orig, flags))
-        if len(rows) >= CHUNK_ROWS:
-            yield pd.DataFrame(rows, columns=cols)
-            rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=cols)
+    order, starts, _ = _record_starts(content, path)
+    data = np.frombuffer(content, np.uint8)
+    for first in range(0, len(starts), CHUNK_ROWS):
+        _, packets = _decode_records(data, starts[first : first + CHUNK_ROWS], order)
+        packets.insert(0, "packet_id", file_rank * FILE_STRIDE + first + packets.index)
+        yield packets
 
 
 def audit_file(path: str, content: bytes) -> dict:
     """Byte order, snap length, record counts, skipped frames and a cut last record of one file."""
-    order = _byte_order(content, path)
-    snap = struct.unpack(order + "I", content[16:20])[0]
-    records = ip = 0
-    first = last = None
-    truncated = False
-    for item in _records(content, path):
-        if item[0] is None:
-            truncated = item[1]
-            break
-        _, ts_ms, _, frame = item
-        records += 1
-        ip += _decode_frame(frame) is not None
-        first = ts_ms if first is None else min(first, ts_ms)
-        last = ts_ms if last is None else max(last, ts_ms)
+    order, starts, truncated = _record_starts(content, path)
+    data = np.frombuffer(content, np.uint8)
+    ip, times = 0, []
+    for first in range(0, len(starts), CHUNK_ROWS):
+        ts_ms, packets = _decode_records(data, starts[first : first + CHUNK_ROWS], order)
+        ip += len(packets)
+        times += [int(ts_ms.min()), int(ts_ms.max())]
     return {
         "path": path,
         "byte_order": "little" if order == "<" else "big",
-        "snap_length": snap,
-        "records": records,
+        "snap_length": struct.unpack(order + "I", content[16:20])[0],
+        "records": len(starts),
         "ip_packets": ip,
-        "skipped": records - ip,
+        "skipped": len(starts) - ip,
         "truncated": truncated,
-        "first_ts_ms": first,
-        "last_ts_ms": last,
+        "first_ts_ms": min(times, default=None),
+        "last_ts_ms": max(times, default=None),
     }
 
 

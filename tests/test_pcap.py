@@ -90,3 +90,18 @@ def test_not_a_capture_is_an_error(spark):
     )
     with pytest.raises(Exception, match="not a classic pcap"):
         pcap.pcap_packets(bad).collect()
+
+
+def test_short_frames_and_chunks(spark, monkeypatch):
+    """Frames cut by the snap length keep what they hold; chunk borders do not show."""
+    monkeypatch.setattr(pcap, "CHUNK_ROWS", 2)
+    whole = ipv4_tcp(A, B, 40000, 443, 2)
+    frames = [whole, whole[:10], whole[:33], whole[:34], whole[:38], arp(), whole[:47], ipv6_udp(V6A, V6B, 1, 2)[:53]]
+    content = capture("<", [(i, 0, f, 90) for i, f in enumerate(frames)])
+    got = [r for chunk in pcap.decode_file("x", content, 1) for r in chunk.itertuples(index=False)]
+    assert [r.packet_id - pcap.FILE_STRIDE for r in got] == [0, 3, 4, 6]
+    assert [(r.src_port, r.dst_port, r.tcp_flags) for r in got] == [(40000, 443, 2), (0, 0, 0), (40000, 443, 0), (40000, 443, 0)]
+    audit = pcap.audit_file("x", content)
+    assert (audit["records"], audit["ip_packets"], audit["first_ts_ms"], audit["last_ts_ms"]) == (8, 4, 0, 7000)
+    assert pcap.audit_file("x", capture("<", []))["first_ts_ms"] is None
+    assert list(pcap.decode_file("x", capture("<", []), 0)) == []

@@ -85,6 +85,25 @@ def test_live_metering_equals_batch_across_batches_and_late_packets(spark):
     assert sorted(map(tuple, got.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_live_metering_resumes_without_losing_or_repeating_flows(spark, tmp_path):
+    """The first run stops with a flow open and packets held; the second takes both up."""
+    first = [[_pkt(1, 0), _pkt(2, 50, False)], [_pkt(3, 100), _pkt(4, 4_000_000)]]
+    second = [[_pkt(5, 4_000_100, False)], [_pkt(6, 9_000_000)]]
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+
+    def run(name, files):
+        for i, rows in enumerate(files):
+            spark.createDataFrame(rows, PACKET_SCHEMA).coalesce(1).write.parquet(os.path.join(src, f"{name}{i}"))
+        stream = live.packet_stream(spark, os.path.join(src, "*"), max_files_per_trigger=1)
+        topics.land_parquet(live.meter_stream(stream), out, ck)
+
+    run("a", first)
+    run("b", second + [[tuple(live.end_marker(spark).first())]])
+    batch = flows.flow_table(spark.createDataFrame([r for f in first + second for r in f], PACKET_SCHEMA))
+    got = spark.read.parquet(out).select(*batch.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+
+
 def test_tight_watermark_drops_late_packets(spark):
     files = [[_pkt(1, 0), _pkt(2, 10_000)], [_pkt(3, 500_000)], [_pkt(4, 5_000, False)]]
     got = _replay(spark, files, lateness_ms=60_000)
