@@ -8,7 +8,8 @@ The darts needed grow with the signature and not with the product of signature a
 
 Groups of agreeing coordinates are joined as bands. In each bucket the rows are compared with two
 leaders and not with one another: the most connected row, which is the original where copies were
-made from one text, and one chosen by hash. A link needs an estimated similarity of `SIMILARITY`.
+made from one text, and one chosen by hash. The signatures only choose what to compare: a link needs
+an exact similarity of `SIMILARITY`.
 
 Defined cases: texts without words (null ones too) are alone in their class; equal texts share a
 class; a text of fewer than five words is one run; an empty table gives an empty result.
@@ -28,6 +29,8 @@ from flowlens.llm.components import components
 
 WORDS = 5
 SIMILARITY = 0.8
+LIKELY = 0.7
+"""Estimate from which a pair is compared exactly: four standard errors below `SIMILARITY`."""
 BAND_ROWS = 7
 BANDS = 36
 COORDINATES = BAND_ROWS * BANDS
@@ -39,13 +42,18 @@ _SALT = np.uint64(0x9E3779B97F4A7C15)
 _DEPTH_BITS = np.uint64(40)
 
 
-def signature(runs: np.ndarray) -> np.ndarray:
-    """Depth of the least deep dart on each coordinate, for runs with repeats; `runs` must not be empty."""
+def regions_of(runs: np.ndarray) -> np.ndarray:
+    """One hash per unit of weight: the nth repeat of a run is a region of its own."""
     order = np.sort(runs)
     opens = np.concatenate([[True], order[1:] != order[:-1]])
     places = np.arange(len(order))
     nth = places - np.maximum.accumulate(np.where(opens, places, 0))
-    regions = mix64(order + nth.astype(np.uint64) * _SALT)
+    return mix64(order + nth.astype(np.uint64) * _SALT)
+
+
+def signature(runs: np.ndarray) -> np.ndarray:
+    """Depth of the least deep dart on each coordinate, for runs with repeats; `runs` must not be empty."""
+    regions = regions_of(runs)
     kept = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
     start, steps = 0, math.ceil(_DARTS / len(regions))
     while True:
@@ -85,16 +93,28 @@ def _sign(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"sign": signs, "bands": bands})
 
 
-def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
+def _agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Estimated similarity from the stored low bytes, corrected for chance agreement."""
-    if not len(a):
-        return pd.Series([], dtype=float)
-    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (a, b))
-    return pd.Series(((x == y).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
+    return ((x == y).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
 
 
-def _links(nodes: DataFrame) -> DataFrame:
-    """Verified links (a, b) between `nodes` (node, sign, bands)."""
+def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
+    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), COORDINATES) for s in (a, b))
+    return pd.Series(_agreement(x, y))
+
+
+def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Exact weighted Jaccard similarity of the texts' runs."""
+    out = []
+    for pair in zip(a, b):
+        x, y = (regions_of(shingles(text, WORDS)) for text in pair)
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        out.append(both / (len(x) + len(y) - both))
+    return pd.Series(out, dtype=float)
+
+
+def _classes(nodes: DataFrame) -> DataFrame:
+    """(node, component) for the near-duplicates among `nodes` (node, sign, bands, body)."""
     rows = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     rows = saved(rows.join(shared, "bucket"), "shared-buckets")
@@ -103,14 +123,18 @@ def _links(nodes: DataFrame) -> DataFrame:
         F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("top"),
         F.min(F.struct(F.xxhash64("bucket", "node").alias("order"), "node")).alias("any"),
     )
-    leaders = leaders.select("bucket", F.explode(F.array(-F.col("top.node"), F.col("any.node"))).alias("leader"))
-    pairs = rows.join(leaders, "bucket").where("node != leader")
+    leaders = saved(leaders.select("bucket", (-F.col("top.node")).alias("top"), F.col("any.node").alias("any")), "leaders")
+    pairs = rows.join(leaders.select("bucket", F.explode(F.array("top", "any")).alias("leader")), "bucket").where("node != leader")
     pairs = pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
-    signs = nodes.select("node", "sign")
-    pairs = pairs.join(signs.select(F.col("node").alias("a"), F.col("sign").alias("sign_a")), "a")
-    pairs = pairs.join(signs.select(F.col("node").alias("b"), F.col("sign").alias("sign_b")), "b")
-    alike = F.pandas_udf(_alike, "double")
-    return pairs.where(alike("sign_a", "sign_b") >= SIMILARITY).select("a", "b")
+
+    def beside(pairs: DataFrame, column: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        return pairs
+
+    likely = beside(pairs, "sign").where(F.pandas_udf(_alike, "double")("sign_a", "sign_b") >= LIKELY).select("a", "b")
+    links = beside(saved(likely, "likely-pairs"), "body").where(F.pandas_udf(_similar, "double")("body_a", "body_b") >= SIMILARITY)
+    return components(links.select("a", "b"))
 
 
 def classify(docs: DataFrame, out: str, text: str = "text", key: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
@@ -122,16 +146,18 @@ def classify(docs: DataFrame, out: str, text: str = "text", key: str = "doc_id",
     keep = docs.columns if keep is None else keep
     body = F.coalesce(F.col(text), F.lit(""))
     sign = F.pandas_udf(_sign, "sign binary, bands array<long>")
+    # The text is stored once, as one of the kept columns if it is among them.
+    texts = f"keep{keep.index(text)}" if text in keep else "body"
     signed = docs.select(
-        *(F.col(f"`{c}`").alias(f"keep{i}") for i, c in enumerate(keep)),
+        *(F.col(f"`{c}`").alias(f"keep{i}") for i, c in enumerate(keep)), *([] if text in keep else [body.alias("body")]),
         F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.md5(body).alias("digest"), sign(body).alias("s"),
     )
     signed = saved(signed, "signed-texts")
     worded = signed.where("s.sign is not null")
     # Equal texts are one node, so a text copied a million times is compared once.
     equal = worded.groupBy("digest").agg(F.min("row").alias("node"))
-    nodes = signed.select("row", "s").join(equal.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "s.*")
-    found = components(_links(nodes))
+    nodes = signed.join(equal.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "s.*", F.col(texts).alias("body"))
+    found = _classes(nodes)
     member = worded.select("row", "key", "digest").join(equal, "digest").join(found, "node", "left")
     member = saved(member.select("row", "key", F.coalesce("component", "node").alias("component")), "classes")
     # Null keys sort last here: a class has no key only if none of its rows has one.

@@ -59,6 +59,32 @@ def test_near_texts_find_a_star_of_copies(spark):
     assert sorted(r.doc_id for r in near_texts.keep_one(docs).collect()) == [0, 1, 70, 71, 72]
 
 
+def template_family(pairs):
+    """Texts from one template: two of a pair are alike by about 0.82, all others by about 0.75."""
+    base, texts = words(1, 704), []
+    for i in range(pairs):
+        rng = np.random.default_rng(i)
+        shared = rng.permutation(704)[:3]
+        for twin in range(2):
+            text = list(base)
+            for at in shared:
+                text[at] = f"pair{i}"
+            for at in rng.permutation(704)[:7]:
+                text[at] = f"own{i}x{twin}"
+            texts.append(" ".join(text))
+    return texts
+
+
+def test_near_texts_invent_no_links_in_a_template_family(spark):
+    texts = template_family(60)
+    shingled = [runs(t) for t in texts]
+    alike = [(i, j) for j in range(len(texts)) for i in range(j) if jaccard(shingled[i], shingled[j]) >= near_texts.SIMILARITY]
+    rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.near.class_id for r in near_texts.classify(spark.createDataFrame(rows, DOCS), "near").collect()}
+    true = {r.node: r.component for r in components(spark.createDataFrame(alike, "a long, b long")).collect()}
+    assert all(true.get(i, i) == true.get(got[i], got[i]) for i in got)
+
+
 def test_near_texts_leave_unlike_documents_alone(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     got = {r.doc_id: r.class_id for r in queries.corpus_near_duplicates(spark, odd).collect()}
