@@ -1,10 +1,11 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by sign buckets.
 
-Each pass gives every vector a sort key: the signs of its projections on random directions, put
-together as one number. Vectors at a small angle agree on the leading signs and so stand near each
-other in that order, where they are compared within a bounded window. A pair missed by one pass is
-met by another; the number of passes follows from the table's size so that a pair at the threshold is
-missed with a chance of `MISSED` at most.
+Each pass puts the vectors with the same signs of their projections on random directions into one
+bucket, where all of them are compared, in pairs of blocks of about `WINDOW` rows. Vectors at a small
+angle agree on the signs of some pass: signs and passes follow from the table's size so that buckets of
+evenly spread vectors fit a block and a pair at the threshold is missed with a chance of `MISSED` at
+most. A dense cluster fills larger buckets; it takes more comparisons and loses no links. A pair counts
+in the first pass that brings it together, so links are summed up per vector and never listed.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite components link with nothing;
 nor do vectors of different lengths; equal vectors count as links of one another; an empty table gives
@@ -20,53 +21,59 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.llm.common import mix64, saved
+from flowlens.llm.common import saved
 from flowlens.llm.components import components
 
 COSINE = 0.9
 WINDOW = 1024
 MISSED = 1e-3
-_SIGNS = 40
 
 
-def passes_for(rows: int, cosine: float = COSINE) -> int:
-    """Passes after which a pair at the threshold has met in a window but for a chance of `MISSED`."""
-    agree = 1 - math.acos(cosine) / math.pi
-    meet = agree ** max(1.0, math.log2(max(rows, 1) / WINDOW) + 1)
-    return math.ceil(math.log(MISSED) / math.log(1 - meet))
+def plan_for(rows: int, cosine: float = COSINE) -> tuple[int, int]:
+    """Signs of a bucket, and passes after which a pair at the threshold has met but for a chance of `MISSED`."""
+    signs = max(0, math.ceil(math.log2(max(rows, 1) / WINDOW)))
+    meet = (1 - math.acos(cosine) / math.pi) ** signs
+    return signs, math.ceil(math.log(MISSED) / math.log(1 - meet)) if meet < 1 else 1
 
 
-def _keys(passes: int):
-    def keys(nodes: pd.Series, vectors: pd.Series) -> pd.Series:
+def _keys(signs: int, passes: int):
+    def keys(vectors: pd.Series) -> pd.Series:
         out = np.zeros((len(vectors), passes), np.int64)
         lengths = vectors.map(len)
-        bits = np.int64(1) << np.arange(_SIGNS - 1, -1, -1, dtype=np.int64)
+        bits = np.int64(1) << np.arange(signs, dtype=np.int64)
         for length in lengths.unique():
             own = np.flatnonzero(lengths == length)
-            planes = np.random.default_rng(int(length)).standard_normal((length, passes * _SIGNS))
-            signs = np.stack(vectors.iloc[own]).astype(float) @ planes > 0
-            out[own] = signs.reshape(len(own), passes, _SIGNS) @ bits
-        # Low bits from a hash spread vectors with equal signs over neighbouring windows.
-        ties = mix64(nodes.to_numpy(np.int64).view(np.uint64)[:, None] + np.arange(passes, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        return pd.Series(list((out << 22) | (ties >> np.uint64(42)).astype(np.int64)))
+            planes = np.random.default_rng(int(length)).standard_normal((length, passes * signs))
+            above = np.stack(vectors.iloc[own]).astype(float) @ planes > 0
+            out[own] = above.reshape(len(own), passes, signs) @ bits
+        return pd.Series(list(out))
 
     return F.pandas_udf(keys, "array<long>")
 
 
 def _compare(cosine: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Pairs within the window, and between it and the one before."""
-        found = []
-        for _, own in rows.groupby(rows["vector"].map(len)):
-            x = np.stack(own["vector"]).astype(float)
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            node, here = own["node"].to_numpy(), own["here"].to_numpy()
-            a, b = np.nonzero(x[here] @ x.T >= cosine)
-            a = np.flatnonzero(here)[a]
-            found.append(np.stack([np.maximum(node[a], node[b]), np.minimum(node[a], node[b])], axis=1)[node[a] != node[b]])
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+        """Per vector linked between two blocks: the rows it is linked with, and the first vector (`root`) it reaches."""
+        x = np.stack(rows["vector"]).astype(float)
+        x /= np.abs(x).max(axis=1, keepdims=True)
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        node, copies, block = (rows[c].to_numpy() for c in ("node", "copies", "block"))
+        left, right = (np.flatnonzero(block == rows[side].iloc[0]) for side in ("left", "right"))
+        a, b = np.nonzero(x[left] @ x[right].T >= cosine)
+        a, b = left[a], right[b]
+        fresh = a < b if rows["left"].iloc[0] == rows["right"].iloc[0] else np.ones(len(a), bool)
+        for earlier in np.stack(rows["keys"]).T[: rows["pass"].iloc[0]]:
+            fresh &= earlier[a] != earlier[b]
+        a, b = a[fresh], b[fresh]
+        others = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
+        root, before = np.arange(len(rows)), None
+        while before is None or (root != before).any():
+            before, root = root, root.copy()
+            np.minimum.at(root, a, before[b])
+            np.minimum.at(root, b, before[a])
+            root = root[root]
+        linked = others > 0
+        return pd.DataFrame({"node": node[linked], "others": others[linked].astype(np.int64), "root": node[root[linked]]})
 
     return compare
 
@@ -85,29 +92,22 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     members = saved(members, "vector-nodes")
     nodes = saved(table.join(members.where("row = node").select("row", "node"), "row").select("node", "vector"), "distinct-vectors")
 
-    passes = passes_for(nodes.count(), cosine)
-    keyed = nodes.select("node", F.posexplode(_keys(passes)("node", "vector")).alias("pass", "order"))
-    ordered = keyed.repartitionByRange("pass", "order").sortWithinPartitions("pass", "order", "node").select("node")
-    placed = saved(ordered.withColumn("at", F.monotonically_increasing_id()), "ordered-vectors")
-    # The identifier's upper bits number the sorted partitions: their sizes turn it into a global rank.
-    part = F.shiftright("at", 33)
-    sizes = sorted(map(tuple, placed.groupBy(part.alias("part")).count().collect()))
-    offsets, total = [], 0
-    for p, n in sizes:
-        offsets.append((p, total))
-        total += n
-    starts = rows.sparkSession.createDataFrame(offsets, "part long, before long")
-    rank = F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)
-    ranked = placed.withColumn("part", part).join(F.broadcast(starts), "part").select("node", F.floor(rank / WINDOW).alias("window"))
-    # Every window also gets the rows of the one before.
-    copies = F.explode(F.array(F.struct(F.col("window"), F.lit(True).alias("here")), F.struct((F.col("window") + 1).alias("window"), F.lit(False).alias("here"))))
-    windows = ranked.join(nodes, "node").select("node", "vector", copies.alias("w")).select("node", "vector", "w.*")
-    links = saved(windows.groupBy("window").applyInPandas(_compare(cosine), "a long, b long").distinct(), "vector-links")
-
     weights = members.where("row = node").select("node", "copies", "least")
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    degree = both.join(weights, both["b"] == weights["node"]).groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    joined = weights.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    keys = _keys(*plan_for(nodes.count(), cosine))
+    keyed = saved(nodes.join(weights.select("node", "copies"), "node").withColumn("keys", keys("vector")), "keyed-vectors")
+    bucket = ["length", "pass", "key"]
+    spots = keyed.select("node", F.size("vector").alias("length"), F.posexplode("keys").alias("pass", "key"))
+    sizes = spots.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1").select(*bucket, F.ceil(F.col("n") / WINDOW).alias("blocks"))
+    placed = spots.join(sizes, bucket).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    # A row goes to every pair of blocks that has its own.
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("node", *bucket, "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    pairs = placed.join(keyed, "node").groupBy(*bucket, "left", "right")
+    links = saved(pairs.applyInPandas(_compare(cosine), "node long, others long, root long"), "vector-links")
+
+    degree = links.groupBy("node").agg(F.sum("others").alias("others"))
+    reached = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    joined = weights.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
     judged = joined.join(least, "component").join(degree, "node", "left").select("node", "component_id", F.coalesce("others", F.lit(0)).alias("others"))
     linked = members.join(judged, "node").select("row", (F.col("others") + F.col("copies") - 1).alias("n_links"), "component_id")

@@ -112,6 +112,19 @@ def test_vectors_against_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(3000, 3006))
 
 
+def test_vectors_in_a_cluster_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "WINDOW", 64)
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((2400, 16))
+    base[:1200] = base[0] / np.linalg.norm(base[0]) * 4 + 0.33 * rng.standard_normal((1200, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors.link_vectors(table).collect()}
+    unit = base / np.linalg.norm(base, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= near_vectors.COSINE).sum(axis=1) - 1
+    found = np.array([got[i] for i in range(len(base))])
+    assert linked.sum() > 100_000 and (found <= linked).all() and found.sum() >= 0.99 * linked.sum()
+
+
 def test_fingerprints_estimate_similarity(spark, odd):
     docs = sorted(spark.read.parquet(f"{odd}/documents.parquet").collect(), key=lambda r: r.doc_id)
     got = {r.doc_id: r for r in queries.corpus_fingerprints(spark, odd).collect()}
