@@ -158,5 +158,9 @@ def identify(docs: DataFrame, model: LanguageModel, out: str, text: str = "text"
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """`docs` without the rows that hold no language: null texts and texts without a letter."""
+    if not model.languages:
+        lettered = F.pandas_udf(lambda texts: texts.map(lambda t: bool(letters(t or "").any())).astype(bool), "boolean")
+        return docs.where(lettered(F.col(text)))
     out = fresh_name(docs, "identified")
-    return identify(docs, model, out, text).where(F.col(f"{out}.lang") != UNKNOWN).drop(out)
+    # Only a text without a letter scores 0; `UNKNOWN` can also be a label that the model learned.
+    return identify(docs, model, out, text).where(F.col(f"{out}.score") > 0).drop(out)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowlens.llm import fingerprints, language, near_texts, near_vectors, pieces, queries
 from flowlens.llm.components import components
 
@@ -163,6 +164,13 @@ def test_language_without_labels_or_letters(spark):
     assert language.keep_identified(docs, language.fit(["abc def", "12"], ["en", "xx"])).count() == 1
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_language_labels_stay(spark, label):
+    rows = [(1, "some words", label, "s", 10), (2, "12 34", label, "s", 5), (3, None, label, "s", 0), (4, "d'autres mots", label, "s", 13)]
+    kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 @pytest.fixture(scope="module")
 def coder(tokenizers):
     return pieces.PieceCoder(f"{tokenizers}/piece_bpe_32k.model")
