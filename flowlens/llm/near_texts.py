@@ -6,10 +6,11 @@ signature's coordinates at some depth. Equal regions get equal darts, so two tex
 coordinate, the least deep dart on it, with the probability of their weighted Jaccard similarity.
 The darts needed grow with the signature and not with the product of signature and text.
 
-Groups of agreeing coordinates are joined as bands. In each bucket the rows are compared with two
-leaders and not with one another: the most connected row, which is the original where copies were
-made from one text, and one chosen by hash. The signatures only choose what to compare: a link needs
-an exact similarity of `SIMILARITY`.
+Groups of agreeing coordinates are joined as bands. In each bucket the rows are first compared with two
+leaders: the most connected row, which is the original where copies were made from one text, and one
+chosen by hash. That joins most classes at a cost linear in the bucket. Rows of a bucket that are then
+still in different classes are compared with one another, in blocks of bounded size. The signatures only
+choose what to compare: a link needs an exact similarity of `SIMILARITY`.
 
 Defined cases: texts without words (null ones too) are alone in their class; equal texts share a
 class; a text of fewer than five words is one run; an empty table gives an empty result.
@@ -17,7 +18,9 @@ class; a text of fewer than five words is one run; an empty table gives an empty
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,7 @@ WORDS = 5
 SIMILARITY = 0.8
 LIKELY = 0.7
 """Estimate from which a pair is compared exactly: four standard errors below `SIMILARITY`."""
+BLOCK = 256
 BAND_ROWS = 7
 BANDS = 36
 COORDINATES = BAND_ROWS * BANDS
@@ -113,6 +117,75 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
+def _join(rows: pd.DataFrame) -> list[tuple[int, int]]:
+    """Links that join the classes of two blocks of one bucket, or of one block with itself."""
+    node, component, block = (rows[c].to_numpy() for c in ("node", "component", "block"))
+    component, left, right = component.copy(), rows["left"].iloc[0], rows["right"].iloc[0]
+    signs = np.frombuffer(b"".join(rows["sign"]), np.uint8).reshape(len(rows), -1)
+    second = np.flatnonzero(block == right)
+    regions, found = None, []
+    for i in np.flatnonzero(block == left):
+        others = second[component[second] != component[i]]
+        others = others[_agreement(signs[others], signs[i]) >= LIKELY]
+        if not len(others):
+            continue
+        if regions is None:
+            own = [regions_of(shingles(text, WORDS)) for text in rows["body"]]
+            sizes = np.array([len(r) for r in own])
+            regions = np.unique(np.concatenate(own), return_inverse=True)[1]
+            starts, marks = np.cumsum(sizes) - sizes, np.zeros(len(regions), np.int64)
+        mine = regions[starts[i] : starts[i] + sizes[i]]
+        marks[mine] = 1
+        both = np.add.reduceat(marks[regions], starts)[others]
+        marks[mine] = 0
+        for j in others[both / (sizes[others] + sizes[i] - both) >= SIMILARITY]:
+            if component[j] != component[i]:
+                found.append((node[i], node[j]))
+                component[component == component[j]] = component[i]
+    return found
+
+
+def _join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches come sorted by bucket and pair of blocks; a pair's rows are held until the next pair begins."""
+    held = None
+    for batch in itertools.chain(batches, [None]):
+        rows = batch if held is None else held if batch is None else pd.concat([held, batch], ignore_index=True)
+        if rows is None or not len(rows):
+            continue
+        places = rows[["bucket", "left", "right"]].to_numpy()
+        opens = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)])).tolist()
+        ends = [*opens[1:], len(rows)] if batch is None else opens[1:]
+        found = [link for start, end in zip(opens, ends) for link in _join(rows.iloc[start:end])]
+        held = rows.iloc[opens[-1] :]
+        yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _unmet(rows: DataFrame, leaders: DataFrame, found: DataFrame) -> DataFrame:
+    """Where rows of different classes share a bucket and no leader of it: the pairs of blocks to compare.
+
+    A row stands once in each pair (bucket, left, right) of its block. The bucket's largest class has blocks of its
+    own, which are not compared with one another, so a large class costs no more than its size times the other rows.
+    """
+    rest = rows.join(leaders, "bucket").where("node != top and node != any").select("bucket", "node")
+    rest = saved(rest.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")), "unmet-rows")
+    classes = rest.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("mark"))
+    buckets = classes.groupBy("bucket").agg(
+        F.count("*").alias("classes"), F.sum("n").alias("n"), F.sum("mark").alias("mark"), F.max(F.struct("n", "component")).alias("main")
+    )
+    # Texts that share several buckets with the same others are compared in one of them.
+    buckets = buckets.where("classes > 1").groupBy("n", "mark").agg(F.min(F.struct("bucket", "main")).alias("b")).select("n", "b.*")
+    blocks = buckets.select(
+        "bucket", F.col("main.component").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("small"), F.ceil(F.col("main.n") / BLOCK).alias("large"),
+    )
+    spot = F.xxhash64("node", F.lit(1))
+    block = F.when(F.col("component") == F.col("main"), F.col("small") + F.pmod(spot, "large")).otherwise(F.pmod(spot, "small"))
+    placed = rest.join(blocks, "bucket").withColumn("block", block)
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("small") + F.col("large") - 1)))
+    placed = placed.withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
+    return placed.where("left < small").select("bucket", "left", "right", "block", "node", "component")
+
+
 def _classes(nodes: DataFrame) -> DataFrame:
     """(node, component) for the near-duplicates among `nodes` (node, sign, bands, body)."""
     rows = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -134,7 +207,12 @@ def _classes(nodes: DataFrame) -> DataFrame:
 
     likely = beside(pairs, "sign").where(F.pandas_udf(_alike, "double")("sign_a", "sign_b") >= LIKELY).select("a", "b")
     links = beside(saved(likely, "likely-pairs"), "body").where(F.pandas_udf(_similar, "double")("body_a", "body_b") >= SIMILARITY)
-    return components(links.select("a", "b"))
+    found = saved(components(links.select("a", "b")), "led-classes")
+
+    unmet = _unmet(rows, leaders, found).join(nodes.select("node", "sign", "body"), "node")
+    place = ["bucket", "left", "right"]
+    more = unmet.repartition(*place).sortWithinPartitions(*place).mapInPandas(_join_blocks, "a long, b long")
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def classify(docs: DataFrame, out: str, text: str = "text", key: str = "doc_id", keep: list[str] | None = None) -> DataFrame:

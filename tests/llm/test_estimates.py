@@ -86,6 +86,15 @@ def test_near_texts_invent_no_links_in_a_template_family(spark):
     assert all(true.get(i, i) == true.get(got[i], got[i]) for i in got)
 
 
+def test_near_texts_find_every_pair_in_a_template_family(spark):
+    texts = template_family(60)
+    shingled = [runs(t) for t in texts]
+    alike = [(i, j) for j in range(len(texts)) for i in range(j) if jaccard(shingled[i], shingled[j]) >= near_texts.SIMILARITY]
+    rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.near.class_id for r in near_texts.classify(spark.createDataFrame(rows, DOCS), "near").collect()}
+    assert len(alike) > 40 and all(got[i] == got[j] for i, j in alike)
+
+
 def test_near_texts_leave_unlike_documents_alone(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     got = {r.doc_id: r.class_id for r in queries.corpus_near_duplicates(spark, odd).collect()}
