@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import fingerprints, language, mixing, near_texts, near_vectors, pieces, repeats, secret_scan, sharding, token_shards
+from flowlens.llm import fingerprints, hard_negatives, language, mixing, near_texts, near_vectors, pieces, repeats, secret_scan, sharding, token_shards
 from flowlens.llm.common import saved
 from flowlens.session import fresh_dir
 from flowlens.sources.tables import read_table
@@ -109,3 +109,10 @@ def corpus_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
         (pieces.decode(F.col("ids"), model) == F.col("text")).alias("round_trip"),
     )
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine hard negatives for every fiftieth embedding; some labels are first moved on by one, as wrong labels would be."""
+    rows = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.select("vec_id", "embedding", moved.alias("label")), F.col("vec_id") % 50 == 0)
