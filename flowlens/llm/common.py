@@ -83,3 +83,29 @@ def shingles(text: str, words: int) -> np.ndarray:
     for j in range(width):
         total = total * np.uint64(_BASE) + own[j : j + count]
     return mix64(total)
+
+
+def spans_of(data: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of bytes for which the 256-entry table `inside` holds."""
+    own = np.concatenate([[False], inside[data], [False]])
+    edges = np.flatnonzero(own[1:] != own[:-1])
+    return edges[::2], edges[1::2]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 1 << 20) -> np.ndarray:
+    """Hashes of ordered spans; the hasher sees about `at_once` bytes at a time, so that its tables stay small."""
+    out, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        base = starts[first]
+        last = max(int(np.searchsorted(ends, base + at_once, "right")), first + 1)
+        hashed = SpanHasher(data[base : ends[last - 1]])
+        out[first:last] = hashed(starts[first:last] - base, ends[first:last] - base)
+        first = last
+    return out
+
+
+def counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(np.append(first, len(keys)))

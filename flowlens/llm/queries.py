@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import fingerprints, hard_negatives, language, mixing, near_texts, near_vectors, pieces, repeats, secret_scan, sharding, token_shards
+from flowlens.llm import fingerprints, hard_negatives, language, lexical_search, mixing, near_texts, near_vectors, pieces, repeats, secret_scan, sharding, text_probability, token_shards
 from flowlens.llm.common import saved
 from flowlens.session import fresh_dir
 from flowlens.sources.tables import read_table
@@ -116,3 +116,15 @@ def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "embeddings")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine(rows.select("vec_id", "embedding", moved.alias("label")), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see which items leaked into the corpus."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def corpus_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under models learnt from six sevenths of the documents, chosen by id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = text_probability.score(read_table(spark, folder, "documents"), ~held_out, "found", keep=["doc_id"])
+    return docs.select("doc_id", held_out.alias("held_out"), "found.*")
