@@ -103,11 +103,11 @@ def corpus_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document into vocabulary pieces, decode them, and check that the text came back."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    coded = docs.withColumn("ids", pieces.encode(F.col("text"), model))
+    docs = read_table(spark, folder, "documents")
+    coded = docs.select("doc_id", pieces.encode_checked(F.col("text"), model).alias("coded"))
     return coded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
-        (pieces.decode(F.col("ids"), model) == F.col("text")).alias("round_trip"),
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_pieces"), F.crc32("coded.ids").alias("ids_crc32"),
+        F.col("coded.exact").alias("round_trip"),
     )
 
 

@@ -1,6 +1,7 @@
 """Operators that estimate, learn or search, against exact similarities, held-out labels and round trips."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -185,10 +186,22 @@ def coder(tokenizers):
     return pieces.PieceCoder(f"{tokenizers}/piece_bpe_32k.model")
 
 
-def test_pieces_round_trip(spark, odd, coder):
+def test_pieces_round_trip(spark, odd, coder, tokenizers):
     assert queries.corpus_pieces(spark, odd).where("not round_trip").count() == 0
-    for text in ["", " ", "  two  spaces ", "a▁b", "▁", "tab\tand\nline", "日本語 😀", "x" * 500]:
-        assert coder.decode(coder.encode([text])[0]) == text
+    texts = ["", " ", "  two  spaces ", "a▁b", "▁", "tab\tand\nline", "日本語 😀", "x" * 500, None]
+    assert [coder.decode(ids) for ids in coder.encode(texts)] == [t or "" for t in texts]
+    none = spark.createDataFrame([], DOCS)
+    assert none.select(pieces.encode_checked(F.col("text"), f"{tokenizers}/piece_bpe_32k.model")).collect() == []
+
+
+def test_words_of_a_million_letters_take_bounded_memory(coder):
+    word = "".join(np.random.default_rng(1).choice(list("abcdefgh漢▁"), 1_000_000))
+    words = [word, word[:600_000] + "q"]
+    tracemalloc.start()
+    assert [coder.decode(ids) for ids in coder.encode(words)] == words
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300_000_000
 
 
 def test_shared_prefixes_give_the_best_split(coder):
@@ -201,7 +214,7 @@ def test_shared_prefixes_give_the_best_split(coder):
         return top[-1]
 
     marked = sorted(pieces.MARK + w for w in vocabulary)
-    score = {i: s for s, i in coder.scores.values()}
+    score = {i: s for s, i, _ in coder.scores.values()}
     for word, ids in zip(marked, coder.split(marked)):
         assert sum(score[ids[i : i + 4]] for i in range(0, len(ids), 4)) == pytest.approx(best(word))
 
