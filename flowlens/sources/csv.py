@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ CSV_SPELLING = {
 }
 
 
+def _literal(file: str) -> str:
+    """A file's path as the reader takes it: not URL-encoded, and with no character read as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file))
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV files.
 
@@ -43,7 +50,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
         if missing:
             raise ValueError(f"CSV files lack declared columns: {missing}")
         file_schema = T.StructType([T.StructField(h, declared.get(h, T.StringType())) for h in columns])
-        parts.append(reader.schema(file_schema).csv(files).select(*[F.col(f.name) for f in schema.fields]))
+        parts.append(reader.schema(file_schema).csv([_literal(f) for f in files]).select(*[F.col(f.name) for f in schema.fields]))
     return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
 
 

@@ -82,3 +82,22 @@ def test_csv_columns_are_matched_by_name_in_every_file(spark, tmp_path):
     (tmp_path / "b.csv").write_text("y,x\n4,3\n")
     rows = csv_scan(spark, str(tmp_path), T.StructType([T.StructField("x", T.LongType()), T.StructField("y", T.LongType())]))
     assert sorted(map(tuple, rows.collect())) == [(1, 2), (3, 4)]
+
+
+def test_only_the_features_own_types_are_checked(spark):
+    # Made-up messages for the test.
+    good = ['{"protocol": 6, "meta": {"protocol": "tcp"}}', '{"protocol": 6, "note": "{\\"protocol\\": \\"6\\"}"}', '{"protocol": -Infinity}', '{"protocol": Infinity}']
+    bad = ['{"\\u0070rotocol": "NaN"}', '{"protocol": "-Infinity"}', '{"protocol": 6, "src2dst_bytes": "3"}', '{"protocol": {"a": 1}}', '{"protocol": true}']
+    df = spark.createDataFrame([(m,) for m in good + bad], "value string")
+    rows = {r.value: r for r in messages.json_decode(df, keep=["value"]).collect()}
+    assert {m: r.corrupt for m, r in rows.items()} == {m: False for m in good} | {m: True for m in bad}
+    assert rows[good[0]].protocol == 6 and rows[good[2]].protocol == float("-inf")
+
+
+def test_csv_paths_may_hold_spaces_and_pattern_characters(spark, tmp_path):
+    folder = tmp_path / "flow files"
+    folder.mkdir()
+    for i, name in enumerate(["a b.csv", "c[1]+%20.csv", "d.csv"]):
+        (folder / name).write_text(f"x\n{i}\n")
+    rows = csv_scan(spark, str(folder), T.StructType([T.StructField("x", T.LongType())]))
+    assert sorted(r.x for r in rows.collect()) == [0, 1, 2]
