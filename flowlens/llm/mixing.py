@@ -6,7 +6,8 @@ each repetition costs more, so text repeats only where a quota cannot be met oth
 how often each set is taken; documents of a partly taken set are selected by a seeded hash.
 
 Defined cases: a null source is a source of its own; a document without words is never repeated and
-takes no words; an empty table gives an empty mix.
+takes no words; repeated rows with one key, and rows with equal hashes, are taken together; an empty table gives an empty mix.
+Columns the mix adds get a longer name where a row has one of that name.
 """
 
 from __future__ import annotations
@@ -103,12 +104,12 @@ def _cuts(cells: dict[int, list[int]], want: int) -> dict[int, int]:
 
 
 def mix(docs: DataFrame, size: str, sources: str, wanted: dict, key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """`docs` with `repeats`, how often the mix takes each row (0 to MAX_REPEATS).
+    """`docs` with `repeats` (see `fresh_name`), how often the mix takes each row (0 to MAX_REPEATS).
 
     `sources` is an array column with the sources of each row; `wanted` maps sources to words.
     """
     spark = docs.sparkSession
-    group, size_class, cell = (fresh_name(docs, c) for c in ("source_set", "size_class", "cell"))
+    group, size_class, cell, times, cut = (fresh_name(docs, c) for c in ("source_set", "size_class", "cell", "whole", "cut"))
     rows = docs.withColumns({
         group: F.array_sort(F.array_distinct(sources)),
         size_class: F.floor(F.log2(F.greatest(F.col(size), F.lit(1)).cast("double"))).cast("int"),
@@ -122,11 +123,11 @@ def mix(docs: DataFrame, size: str, sources: str, wanted: dict, key: str = "doc_
     plan = []
     for g, classes in held.items():
         whole, rest = divmod(flow[g], supply[g]) if supply[g] else (0, 0)
-        plan += [(list(g), c, whole, cut) for c, cut in _cuts(classes, rest).items()]
-    schema = f"`{group}` array<string>, `{size_class}` int, whole int, cut int"
+        plan += [(list(g), c, whole, cells) for c, cells in _cuts(classes, rest).items()]
+    schema = f"`{group}` array<string>, `{size_class}` int, `{times}` int, `{cut}` int"
     planned = spark.createDataFrame(plan, schema)
     same = (rows[group] == planned[group]) & (rows[size_class] == planned[size_class])
-    repeats = (F.col("whole") + (F.col(cell) < F.col("cut")).cast("int")).alias("repeats")
+    repeats = (F.col(times) + (F.col(cell) < F.col(cut)).cast("int")).alias(fresh_name(docs, "repeats"))
     return rows.join(F.broadcast(planned), same).select(*(rows[f"`{c}`"] for c in docs.columns), repeats)
 
 
@@ -149,5 +150,5 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", k
     small = saved(sized.select(F.col(source).alias("source"), F.col(size).alias("size")).groupBy("source").agg(F.sum("size").alias("size")), "source-sizes")
     _, wanted = source_targets(small)
     mixed = mix(sized, size, member, wanted, key, seed)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats"))).alias(times)
+    copies = F.explode(F.array_repeat(F.lit(0), F.col(fresh_name(sized, "repeats")))).alias(times)
     return mixed.select(*(F.col(f"`{c}`") for c in docs.columns), copies).drop(times)
