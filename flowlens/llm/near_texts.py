@@ -9,8 +9,9 @@ The darts needed grow with the signature and not with the product of signature a
 Groups of agreeing coordinates are joined as bands. In each bucket the rows are first compared with two
 leaders: the most connected row, which is the original where copies were made from one text, and one
 chosen by hash. That joins most classes at a cost linear in the bucket. Rows of a bucket that are then
-still in different classes are compared with one another, in blocks of bounded size. The signatures only
-choose what to compare: a link needs an exact similarity of `SIMILARITY`.
+still in different classes are compared with one another, in blocks bounded in rows and in bytes of text:
+first by signature alone, then, for the rows that may link, by text. The signatures only choose what to
+compare: a link needs an exact similarity of `SIMILARITY`.
 
 Defined cases: texts without words (null ones too) are alone in their class; equal texts share a
 class; a text of fewer than five words is one run; an empty table gives an empty result.
@@ -35,6 +36,8 @@ SIMILARITY = 0.8
 LIKELY = 0.7
 """Estimate from which a pair is compared exactly: four standard errors below `SIMILARITY`."""
 BLOCK = 256
+BLOCK_BYTES = 2 << 20
+"""A block holds about `BLOCK` rows and `BLOCK_BYTES` of text at most, or one longer text."""
 BAND_ROWS = 7
 BANDS = 36
 COORDINATES = BAND_ROWS * BANDS
@@ -117,35 +120,26 @@ def _similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def _join(rows: pd.DataFrame) -> list[tuple[int, int]]:
-    """Links that join the classes of two blocks of one bucket, or of one block with itself."""
-    node, component, block = (rows[c].to_numpy() for c in ("node", "component", "block"))
-    component, left, right = component.copy(), rows["left"].iloc[0], rows["right"].iloc[0]
+def _sides(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of the rows of a pair of blocks, and the places of the rows of each block."""
     signs = np.frombuffer(b"".join(rows["sign"]), np.uint8).reshape(len(rows), -1)
-    second = np.flatnonzero(block == right)
-    regions, found = None, []
-    for i in np.flatnonzero(block == left):
+    block = rows["block"].to_numpy()
+    return signs, np.flatnonzero(block == rows["left"].iloc[0]), np.flatnonzero(block == rows["right"].iloc[0])
+
+
+def _promising(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a pair of blocks whose signature is near that of a row of another class across the pair."""
+    signs, first, second = _sides(rows)
+    component, near = rows["component"].to_numpy(), np.zeros(len(rows), bool)
+    for i in first:
         others = second[component[second] != component[i]]
         others = others[_agreement(signs[others], signs[i]) >= LIKELY]
-        if not len(others):
-            continue
-        if regions is None:
-            own = [regions_of(shingles(text, WORDS)) for text in rows["body"]]
-            sizes = np.array([len(r) for r in own])
-            regions = np.unique(np.concatenate(own), return_inverse=True)[1]
-            starts, marks = np.cumsum(sizes) - sizes, np.zeros(len(regions), np.int64)
-        mine = regions[starts[i] : starts[i] + sizes[i]]
-        marks[mine] = 1
-        both = np.add.reduceat(marks[regions], starts)[others]
-        marks[mine] = 0
-        for j in others[both / (sizes[others] + sizes[i] - both) >= SIMILARITY]:
-            if component[j] != component[i]:
-                found.append((node[i], node[j]))
-                component[component == component[j]] = component[i]
-    return found
+        near[others] = True
+        near[i] |= len(others) > 0
+    return rows[near]
 
 
-def _join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _promising_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Batches come sorted by bucket and pair of blocks; a pair's rows are held until the next pair begins."""
     held = None
     for batch in itertools.chain(batches, [None]):
@@ -155,9 +149,35 @@ def _join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places = rows[["bucket", "left", "right"]].to_numpy()
         opens = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)])).tolist()
         ends = [*opens[1:], len(rows)] if batch is None else opens[1:]
-        found = [link for start, end in zip(opens, ends) for link in _join(rows.iloc[start:end])]
+        for start, end in zip(opens, ends):
+            found = _promising(rows.iloc[start:end])
+            if len(found):
+                yield found
         held = rows.iloc[opens[-1] :]
-        yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
+def _join(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join the classes of two blocks of one bucket, or of one block with itself."""
+    signs, first, second = _sides(rows)
+    node, component = rows["node"].to_numpy(), rows["component"].to_numpy().copy()
+    own = [regions_of(shingles(text, WORDS)) for text in rows["body"]]
+    sizes = np.array([len(r) for r in own])
+    regions = np.unique(np.concatenate(own), return_inverse=True)[1]
+    starts, marks, found = np.cumsum(sizes) - sizes, np.zeros(len(regions), np.int64), []
+    for i in first:
+        others = second[component[second] != component[i]]
+        others = others[_agreement(signs[others], signs[i]) >= LIKELY]
+        if not len(others):
+            continue
+        mine = regions[starts[i] : starts[i] + sizes[i]]
+        marks[mine] = 1
+        both = np.add.reduceat(marks[regions], starts)[others]
+        marks[mine] = 0
+        for j in others[both / (sizes[others] + sizes[i] - both) >= SIMILARITY]:
+            if component[j] != component[i]:
+                found.append((node[i], node[j]))
+                component[component == component[j]] = component[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
 def _unmet(rows: DataFrame, leaders: DataFrame, found: DataFrame) -> DataFrame:
@@ -166,18 +186,24 @@ def _unmet(rows: DataFrame, leaders: DataFrame, found: DataFrame) -> DataFrame:
     A row stands once in each pair (bucket, left, right) of its block. The bucket's largest class has blocks of its
     own, which are not compared with one another, so a large class costs no more than its size times the other rows.
     """
-    rest = rows.join(leaders, "bucket").where("node != top and node != any").select("bucket", "node")
-    rest = saved(rest.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")), "unmet-rows")
-    classes = rest.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("mark"))
+    rest = rows.join(leaders, "bucket").where("node != top and node != any").select("bucket", "node", "bytes")
+    rest = rest.join(found, "node", "left").select("bucket", "node", "bytes", F.coalesce("component", "node").alias("component"))
+    rest = saved(rest, "unmet-rows")
+    classes = rest.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("mark")
+    )
     buckets = classes.groupBy("bucket").agg(
-        F.count("*").alias("classes"), F.sum("n").alias("n"), F.sum("mark").alias("mark"), F.max(F.struct("n", "component")).alias("main")
-    )
+        F.count("*").alias("classes"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), F.sum("mark").alias("mark"),
+        F.max(F.struct("n", "component", "bytes")).alias("main"),
+    )
     # Texts that share several buckets with the same others are compared in one of them.
-    buckets = buckets.where("classes > 1").groupBy("n", "mark").agg(F.min(F.struct("bucket", "main")).alias("b")).select("n", "b.*")
+    buckets = buckets.where("classes > 1").groupBy("n", "mark").agg(F.min(F.struct("bucket", "main", "bytes")).alias("b")).select("n", "b.*")
+    blocks_of = lambda n, size: F.ceil(F.greatest(n / BLOCK, size / BLOCK_BYTES))
     blocks = buckets.select(
         "bucket", F.col("main.component").alias("main"),
-        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("small"), F.ceil(F.col("main.n") / BLOCK).alias("large"),
-    )
+        blocks_of(F.col("n") - F.col("main.n"), F.col("bytes") - F.col("main.bytes")).alias("small"),
+        blocks_of(F.col("main.n"), F.col("main.bytes")).alias("large"),
+    )
     spot = F.xxhash64("node", F.lit(1))
     block = F.when(F.col("component") == F.col("main"), F.col("small") + F.pmod(spot, "large")).otherwise(F.pmod(spot, "small"))
     placed = rest.join(blocks, "bucket").withColumn("block", block)
@@ -187,15 +213,15 @@ def _unmet(rows: DataFrame, leaders: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _classes(nodes: DataFrame) -> DataFrame:
-    """(node, component) for the near-duplicates among `nodes` (node, sign, bands, body)."""
-    rows = nodes.select("node", F.explode("bands").alias("bucket"))
+    """(node, component) for the near-duplicates among `nodes` (node, bytes, sign, bands, body)."""
+    rows = nodes.select("node", "bytes", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     rows = saved(rows.join(shared, "bucket"), "shared-buckets")
     weight = rows.groupBy("node").agg(F.sum("members").alias("weight"))
     leaders = rows.join(weight, "node").groupBy("bucket").agg(
         F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("top"),
         F.min(F.struct(F.xxhash64("bucket", "node").alias("order"), "node")).alias("any"),
-    )
+    )
     leaders = saved(leaders.select("bucket", (-F.col("top.node")).alias("top"), F.col("any.node").alias("any")), "leaders")
     pairs = rows.join(leaders.select("bucket", F.explode(F.array("top", "any")).alias("leader")), "bucket").where("node != leader")
     pairs = pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
@@ -209,9 +235,10 @@ def _classes(nodes: DataFrame) -> DataFrame:
     links = beside(saved(likely, "likely-pairs"), "body").where(F.pandas_udf(_similar, "double")("body_a", "body_b") >= SIMILARITY)
     found = saved(components(links.select("a", "b")), "led-classes")
 
-    unmet = _unmet(rows, leaders, found).join(nodes.select("node", "sign", "body"), "node")
     place = ["bucket", "left", "right"]
-    more = unmet.repartition(*place).sortWithinPartitions(*place).mapInPandas(_join_blocks, "a long, b long")
+    unmet = _unmet(rows, leaders, found).join(nodes.select("node", "sign"), "node")
+    near = saved(unmet.repartition(*place).sortWithinPartitions(*place).mapInPandas(_promising_rows, unmet.schema), "promising-rows")
+    more = near.join(nodes.select("node", "body"), "node").groupBy(*place).applyInPandas(_join, "a long, b long")
     return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
@@ -228,13 +255,14 @@ def classify(docs: DataFrame, out: str, text: str = "text", key: str = "doc_id",
     texts = f"keep{keep.index(text)}" if text in keep else "body"
     signed = docs.select(
         *(F.col(f"`{c}`").alias(f"keep{i}") for i, c in enumerate(keep)), *([] if text in keep else [body.alias("body")]),
-        F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.md5(body).alias("digest"), sign(body).alias("s"),
-    )
+        F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.md5(body).alias("digest"),
+        F.octet_length(body).cast("long").alias("bytes"), sign(body).alias("s"),
+    )
     signed = saved(signed, "signed-texts")
     worded = signed.where("s.sign is not null")
     # Equal texts are one node, so a text copied a million times is compared once.
     equal = worded.groupBy("digest").agg(F.min("row").alias("node"))
-    nodes = signed.join(equal.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "s.*", F.col(texts).alias("body"))
+    nodes = signed.join(equal.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "bytes", "s.*", F.col(texts).alias("body"))
     found = _classes(nodes)
     member = worded.select("row", "key", "digest").join(equal, "digest").join(found, "node", "left")
     member = saved(member.select("row", "key", F.coalesce("component", "node").alias("component")), "classes")

@@ -96,6 +96,11 @@ def test_near_texts_find_every_pair_in_a_template_family(spark):
     assert len(alike) > 40 and all(got[i] == got[j] for i, j in alike)
 
 
+def test_near_texts_find_every_pair_across_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_texts, "BLOCK_BYTES", 40_000)
+    test_near_texts_find_every_pair_in_a_template_family(spark)
+
+
 def test_near_texts_leave_unlike_documents_alone(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     got = {r.doc_id: r.class_id for r in queries.corpus_near_duplicates(spark, odd).collect()}
