@@ -91,7 +91,7 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
         F.struct(own.alias("at"), F.lit(0).alias("role")),
         F.when(opens & (F.col(k) != F.lit(first)), F.struct((own - 1).alias("at"), F.lit(1).alias("role"))),
         F.when(F.col(k) == F.lit(first), F.struct(F.lit(len(starts) - 1).alias("at"), F.lit(2).alias("role"))),
-    )))
+    )))
     rows = rows.select(*keep, k, F.explode(places).alias(at)).select(*keep, k, F.col(f"{at}.role").alias(role), F.col(f"{at}.at").alias(at))
     follow = Window.partitionBy(at).orderBy(role, k, *(F.col(f"`{c}`") for c in columns))
     led = rows.select(*keep, role, *(F.lead(f"`{c}`").over(follow).alias(f"next_{c}") for c in columns))

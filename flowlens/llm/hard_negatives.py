@@ -130,7 +130,7 @@ def _hard(count: int, least: int, most: int):
 def mine(
     rows: DataFrame, anchor: Column, key: str = "vec_id", vector: str = "embedding", label: str = "label", scale: int = SCALE,
     positives: int = POSITIVES, negatives: int = NEGATIVES, least: int = LEAST_PERCENT, most: int = MOST_PERCENT,
-) -> DataFrame:
+) -> DataFrame:
     """Per anchor and positive, up to `negatives` hard negatives: anchor_id, positive_id, rank, negative_id and both scores.
 
     `anchor` says which rows are anchors; `key` is a whole-number column.
@@ -139,7 +139,7 @@ def mine(
     table = rows.select(
         F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(label).alias("label"),
         F.col(vector).alias("vector"), F.coalesce(anchor, F.lit(False)).alias("anchor"),
-    ).where(usable)
+    ).where(usable)
     whole = F.transform("vector", lambda v: F.floor(scale * v.cast("double")))
     table = saved(table.withColumn("vector", whole).withColumn("length", F.size("vector")).where("length > 0"), "whole-vectors")
     seen = table.agg(F.count("*").alias("rows"), F.count_if("anchor").alias("anchors"), F.max("length").alias("length")).first()

@@ -97,7 +97,7 @@ def _index(asked: np.ndarray, size: int):
                 "segment": task + number, "head": False, "term": listed.view(np.int64),
                 "docs": [doc[a:b].tobytes() for a, b in zip(stops - held, stops)], "counts": [times[a:b].tobytes() for a, b in zip(stops - held, stops)],
                 "held": held, "total": 0,
-            })
+            })
 
     return index
 

@@ -114,7 +114,7 @@ def mix(docs: DataFrame, size: str, sources: str, wanted: dict, key: str = "doc_
         group: F.array_sort(F.array_distinct(sources)),
         size_class: F.floor(F.log2(F.greatest(F.col(size), F.lit(1)).cast("double"))).cast("int"),
         cell: F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{key}`")), F.lit(CELLS)).cast("int"),
-    })
+    })
     held = defaultdict(lambda: defaultdict(lambda: [0] * CELLS))
     for r in rows.groupBy(group, size_class, cell).agg(F.sum(size).alias("words")).collect():
         held[tuple(r[0])][r[1]][r[2]] = r[3]

@@ -82,7 +82,7 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     """Per row: its key, `n_links` (other rows linked directly), `component_id` (smallest key reachable) and `kept`."""
     usable = F.col("vector").isNotNull() & F.coalesce(
         F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0), F.lit(False)
-    )
+    )
     table = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.monotonically_increasing_id().alias("row"))
     table = saved(table.withColumn("usable", usable), "vectors")
     # Equal vectors are one node; it stands for all their rows.
@@ -116,4 +116,4 @@ def link_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding"
     return out.select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("key") == component, F.lit(True)).alias("kept"),
-    )
+    )

@@ -31,7 +31,7 @@ def corpus_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "found.n_assign", "found.n_access", "found.n_hex", "found.base_sha256",
         secret_scan.span_list("found.secrets").alias("spans"),
         F.coalesce(F.size(F.filter("found.secrets", lambda s: s["live"])), F.lit(0)).cast("long").alias("n_live"),
-    )
+    )
 
 
 def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def corpus_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.packed(F.col("print")).alias("fingerprint"), fingerprints.packed(F.col("edited_print")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
-    )
+    )
 
 
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +81,7 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
-    )
+    )
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def corpus_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_pieces"), F.crc32("coded.ids").alias("ids_crc32"),
         F.col("coded.exact").alias("round_trip"),
-    )
+    )
 
 
 def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:

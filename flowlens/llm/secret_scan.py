@@ -84,7 +84,7 @@ def scan(docs: DataFrame, out: str, text: str = "text", owner: str = "source", r
         *(F.col(f"`{c}`").alias(f"keep{i}") for i, c in enumerate(keep)),
         F.col(owner).alias("owner"), F.col(repository).alias("repository"),
         find(F.coalesce(F.col(text), F.lit(""))).alias("scan"),
-    )
+    )
     found = saved(found.withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
     spans = found.where(F.size("scan.found") > 0).select("row", "owner", "repository", F.explode("scan.found").alias("s"))
     spans = spans.select("row", "owner", "repository", "s.*")

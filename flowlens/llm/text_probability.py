@@ -228,7 +228,7 @@ def _score(tokens: int, distinct: int, ends: int) -> Callable:
         return pd.DataFrame({
             "row": docs["row"], "n_tokens": np.bincount(doc, minlength=len(docs)) + 1,
             "n_known": np.bincount(doc, held > 0, len(docs)).astype(np.int64) + (ends > 0), "base_score": base, "score": total,
-        })
+        })
 
     return score
 

@@ -174,7 +174,7 @@ def _shard(part: int, seq: int, width: int, keys: list[int | None], ids: list[by
         "ids": b"".join(ids), "lengths": lengths.tobytes(), "keys": own.astype("<i8").tobytes(),
         "level_bits": np.packbits(index.bits).tobytes(), "level_sizes": index.sizes,
         "fingerprints": index.fingerprints.tobytes(), "entries": entries.tobytes(),
-    }
+    }
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -232,7 +232,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 yield pd.DataFrame({
                     "key": pd.array(keys, "Int64"), "part": row.part, "seq": row.seq, "offset": offsets[at], "n_ids": lengths[at],
                     "ids_crc32": [zlib.crc32(_ids(row, offsets[i], lengths[i]).tobytes()) for i in at],
-                })
+                })
 
     shards = spark.read.schema(_SHARD_SCHEMA).parquet(path)
     before = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
