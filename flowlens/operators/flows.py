@@ -20,11 +20,10 @@ Plan, built for one key holding a large share of all packets:
    packet. Sessions are therefore decided on a per-bucket summary (one row per non-empty bucket),
    whose windows are partitioned by key and hold at most span / bucket_ms rows per key.
 3. The active timeout is a recurrence (each split restarts the clock). Only sessions longer than
-   ``active_ms`` need it. A session with at most _FOLD_STAMPS distinct timestamps is folded over its
-   sorted timestamps in one task (a bounded array). Longer sessions go through rounds: their
-   distinct timestamps are keyed by (session, idle-wide cell) and each round looks up the first
-   timestamp at or after start + active_ms in the two cells that can hold it, so no task ever holds
-   a whole session. Rounds are bounded by the longest session's duration over ``active_ms``.
+   ``active_ms`` need it. For each of their distinct timestamps a window over an idle-wide cell finds
+   where the next flow would start, and pointer doubling over (session, timestamp) then marks the
+   starts that are reached: about a dozen joins for a session of thirty days, and no task ever holds a
+   whole session.
 4. Bucket summaries, with session starts and split points, are joined back to the packets on
    (key, bucket), which the packets are already partitioned by, and one aggregate with map-side
    partial aggregation builds all 42 features.
@@ -32,14 +31,12 @@ Plan, built for one key holding a large share of all packets:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from flowlens.schema import FEATURES
-from flowlens.session import shared_dir
+from flowlens.sources.tables import landed
 
 IDLE_MS = 120_000
 ACTIVE_MS = 1_800_000
@@ -60,12 +57,8 @@ FLAG_BITS = [
     ("ece", 64),
 ]
 
-# Above this many frontier rows the round's lookup is a shuffle join instead of a broadcast.
-_BROADCAST_FRONTIER_ROWS = 2_000_000
 # The buckets of long sessions are broadcast to filter packets while there are at most this many.
 _BROADCAST_BUCKET_ROWS = 200_000
-# Sessions with at most this many distinct timestamps (16 bytes each) are folded in one task.
-_FOLD_STAMPS = 250_000
 
 
 def canonical_packets(packets: DataFrame) -> DataFrame:
@@ -180,64 +173,48 @@ def _sessions(summary: DataFrame) -> DataFrame:
     )
 
 
-def _fold_splits(stamps: DataFrame, active_ms: int) -> DataFrame:
-    """Split points of sessions small enough to fold their sorted distinct timestamps in one task."""
-    entry = "struct<ts_ms:bigint,side:int>"
-    init = F.struct(
-        F.col("session_start").alias("cur"),
-        F.array().cast(f"array<{entry}>").alias("out"),
-    )
-
-    def step(acc: Column, x: Column) -> Column:
-        return F.when(
-            x["ts_ms"] >= acc["cur"] + active_ms,
-            F.struct(x["ts_ms"].alias("cur"), F.concat(acc["out"], F.array(x)).alias("out")),
-        ).otherwise(acc)
+def _next_flow_starts(stamps: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
+    """For every timestamp: where the next flow would start if one started there, and the side that starts it.
 
-    folded = stamps.groupBy(*KEY, "session_start").agg(
-        F.array_sort(F.collect_list(F.struct("ts_ms", "side"))).alias("stamps")
+    Gaps within a session are shorter than the idle timeout, so the first packet after ts_ms + active_ms
+    lies in that moment's idle-wide cell or is the first of the cell after it. Each cell is one window.
+    """
+    moment = F.struct("ts_ms", "side")
+    cell = F.floor(F.col("ts_ms") / idle_ms)
+    none = F.lit(None)
+    own = stamps.select("session", cell.alias("cell"), F.col("ts_ms").alias("at"), moment.alias("next"), none.cast("long").alias("ts_ms"))
+    heads = own.groupBy("session", "cell").agg(F.min("next").alias("next"))
+    heads = heads.select("session", F.col("cell") - 1, F.col("next.ts_ms"), "next", none.cast("long"))
+    due = F.col("ts_ms") + active_ms
+    asked = stamps.select("session", F.floor(due / idle_ms), due, none.cast(own.schema["next"].dataType), "ts_ms")
+    # Latest first; a packet at the very moment asked for counts.
+    w = Window.partitionBy("session", "cell").orderBy(F.desc("at"), F.desc_nulls_last("next"))
+    following = F.last("next", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    seen = own.union(heads).union(asked).select("session", "ts_ms", following.alias("next"))
+    return seen.where("ts_ms is not null and next is not null").select(
+        "session", "ts_ms", F.col("next.ts_ms").alias("t"), F.col("next.side").alias("side")
     )
-    return folded.select(
-        *KEY, "session_start", F.explode(F.aggregate("stamps", init, step)["out"]).alias("m")
-    ).select(*KEY, "session_start", F.col("m.ts_ms").alias("t"), F.col("m.side").alias("side"))
 
 
-def _round_splits(stamps: DataFrame, sessions: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
-    """Split points of very long sessions, found in rounds of one lookup per session.
+def _split_points(stamps: DataFrame, sessions: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
+    """(session, t, side) for every flow start after a session's first, by pointer doubling.
 
-    A split lies at most one idle timeout after start + active_ms, so each round probes only the
-    two idle-wide cells that can hold it. Every round is checkpointed, which keeps plans flat.
+    After n rounds the first 2 ** n flow starts of every session are known and each timestamp knows the
+    start 2 ** n flows ahead, so the rounds grow with the logarithm of a session's length. All joins are
+    on (session, timestamp): no task holds a whole session.
     """
-    stamps = stamps.repartition(*KEY, "session_start", "cell").persist(StorageLevel.MEMORY_AND_DISK)
-    frontier = sessions.select(*KEY, "session_start", F.col("session_start").alias("t"))
-    frontier = frontier.checkpoint(eager=True)
-    found: list[DataFrame] = []
-    rows = frontier.count()
-    while rows > 0:
-        due = F.col("t") + active_ms
-        cell0 = F.floor(due / idle_ms)
-        probe = frontier.select(
-            *KEY, "session_start", F.col("t"), F.explode(F.array(cell0, cell0 + 1)).alias("cell")
-        )
-        if rows * 2 <= _BROADCAST_FRONTIER_ROWS:
-            probe = F.broadcast(probe)
-        nxt = (
-            stamps.join(probe, KEY + ["session_start", "cell"])
-            .where(F.col("ts_ms") >= F.col("t") + active_ms)
-            .groupBy(*KEY, "session_start")
-            .agg(F.min(F.struct("ts_ms", "side")).alias("m"))
-            .select(*KEY, "session_start", F.col("m.ts_ms").alias("t"), F.col("m.side").alias("side"))
-            .checkpoint(eager=True)
-        )
-        rows = nxt.count()
-        found.append(nxt)
-        frontier = nxt.select(*KEY, "session_start", "t")
-    stamps.unpersist()
-    if not found:
-        return sessions.select(
-            *KEY, "session_start", F.lit(None).cast("long").alias("t"), F.lit(None).cast("int").alias("side")
-        ).where(F.lit(False))
-    return reduce(DataFrame.unionByName, found)
+    jumps = landed(_next_flow_starts(stamps, idle_ms, active_ms), "flow-jumps")
+    known = sessions.select("session", F.col("session_start").alias("t"), F.lit(None).cast("int").alias("side"))
+    longest = sessions.agg(F.max(F.col("session_end") - F.col("session_start"))).first()[0] or 0
+    rounds = (longest // active_ms).bit_length()
+    for done in range(1, rounds + 1):
+        ahead = known.select("session", F.col("t").alias("ts_ms")).join(jumps, ["session", "ts_ms"])
+        known = known.union(landed(ahead.select("session", "t", "side"), "flow-starts"))
+        if done < rounds:
+            onward = jumps.select("session", F.col("ts_ms").alias("via"), F.col("t").alias("to"), F.col("side").alias("to_side"))
+            twice = jumps.select("session", "ts_ms", F.col("t").alias("via")).join(onward, ["session", "via"])
+            jumps = landed(twice.select("session", "ts_ms", F.col("to").alias("t"), F.col("to_side").alias("side")), "flow-jumps")
+    return known.where("side is not null")
 
 
 def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
@@ -245,26 +222,21 @@ def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
 
     Built from raw canonical packets (with `bucket`) through partial aggregates that ignore
     repeated packets. split_side is the side of the first packet (lowest packet_id) at split_ts.
-    Only sessions at least active_ms long can split. Those with at most _FOLD_STAMPS distinct
-    timestamps are folded in one task each; longer ones, whose timestamps must not meet in one
-    task, go through rounds.
+    Only sessions at least active_ms long can split; they are numbered, so that the search moves
+    numbers instead of keys.
     """
-    shared_dir(canon.sparkSession)
     summary = _bucket_summary(canon, idle_ms, sides=False).persist(StorageLevel.MEMORY_AND_DISK)
-    long_sessions = (
-        _sessions(summary)
-        .where(F.col("session_end") - F.col("session_start") >= active_ms)
-        .select(*KEY, "session_start")
-    )
-    long_buckets = summary.join(long_sessions, KEY + ["session_start"], "left_semi").select(
-        *KEY, "bucket", "session_start"
+    long_sessions = _sessions(summary).where(F.col("session_end") - F.col("session_start") >= active_ms)
+    long_sessions = landed(
+        long_sessions.select(*KEY, "session_start", "session_end", F.monotonically_increasing_id().alias("session")), "long-sessions"
     )
+    long_buckets = summary.join(long_sessions, KEY + ["session_start"]).select(*KEY, "bucket", "session")
     long_buckets = long_buckets.persist(StorageLevel.MEMORY_AND_DISK)
     if long_buckets.limit(_BROADCAST_BUCKET_ROWS + 1).count() <= _BROADCAST_BUCKET_ROWS:
         # Few long-session buckets: keep only their packets, map-side, before anything moves.
         per_stamp = (
             canon.join(F.broadcast(long_buckets), KEY + ["bucket"])
-            .groupBy(*KEY, "session_start", "ts_ms")
+            .groupBy("session", "ts_ms")
             .agg(F.min_by("side", "packet_id").alias("side"))
         )
     else:
@@ -272,29 +244,18 @@ def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
             canon.groupBy(*KEY, "bucket", "ts_ms")
             .agg(F.min_by("side", "packet_id").alias("side"))
             .join(long_buckets, KEY + ["bucket"])
+            .select("session", "ts_ms", "side")
         )
-    stamps = per_stamp.select(
-        *KEY, "session_start", "ts_ms", "side", F.floor(F.col("ts_ms") / idle_ms).alias("cell")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = stamps.groupBy(*KEY, "session_start").agg(F.count(F.lit(1)).alias("n")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    small = sizes.where(F.col("n") <= _FOLD_STAMPS).drop("n")
-    large = sizes.where(F.col("n") > _FOLD_STAMPS).drop("n")
-    parts = [_fold_splits(stamps.join(small, KEY + ["session_start"], "left_semi"), active_ms)]
-    if large.limit(1).count() > 0:
-        large_stamps = stamps.join(large, KEY + ["session_start"], "left_semi")
-        parts.append(_round_splits(large_stamps, large, idle_ms, active_ms))
-    splits = reduce(DataFrame.unionByName, parts).select(
-        *KEY, "session_start", F.col("t").alias("split_ts"), F.col("side").alias("split_side")
-    )
-    # Cached first, so writing the checkpoint does not run the search a second time.
-    splits = splits.persist(StorageLevel.MEMORY_AND_DISK)
-    splits.count()
-    saved = splits.checkpoint(eager=True)
-    for df in (summary, long_buckets, stamps, sizes, splits):
+    stamps = landed(per_stamp, "session-timestamps")
+    for df in (summary, long_buckets):
         df.unpersist()
-    return saved
+    points = _split_points(stamps, long_sessions, idle_ms, active_ms)
+    return landed(
+        points.join(long_sessions, "session").select(
+            *KEY, "session_start", F.col("t").alias("split_ts"), F.col("side").alias("split_side")
+        ),
+        "flow-splits",
+    )
 
 
 def assign_flows(
@@ -309,7 +270,7 @@ def assign_flows(
     (0 = src2dst, 1 = dst2src), the flow's oriented endpoints, and gaps to the previous packet of
     the flow (``piat``) and of the flow and direction (``dir_piat``), null when there is none.
 
-    The active-timeout split points are found (and checkpointed under spark.checkpoint.dir) when
+    The active-timeout split points are found (and written under spark.checkpoint.dir) when
     this is called; the returned DataFrame is lazy.
     """
     if not 0 < bucket_ms <= min(idle_ms, active_ms):

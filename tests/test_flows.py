@@ -35,12 +35,25 @@ def test_assignment_and_sessions_match_reference_sql(spark, scale):
     assert_same_rows(flows.idle_sessions(p), duck(folder, flow_sql.IDLE_SESSIONS_SQL))
 
 
-@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
-def test_rounds_equal_fold_for_long_sessions(spark, monkeypatch, broadcast_rows):
-    folder = data_dir("sf0.001")
-    monkeypatch.setattr(flows, "_FOLD_STAMPS", 3)
-    monkeypatch.setattr(flows, "_BROADCAST_FRONTIER_ROWS", broadcast_rows)
-    assert_same_rows(flows.flow_table(read_table(spark, folder, "packets")), duck(folder, flow_sql.FLOW_TABLE_SQL))
+def test_active_timeout_of_very_long_sessions(spark):
+    """Two sessions of up to forty active timeouts, against a walk over their packets."""
+    rng = random.Random(5)
+    rows, expected = [], {}
+    for port, packets in ((1000, 3000), (2000, 700)):
+        now, start, starts = 0, 0, {}
+        for i in range(packets):
+            if now >= start + 1000:
+                start = now
+            starts[start] = starts.get(start, 0) + 1
+            ends = ("10.0.0.1", port, "10.0.0.2", 80)
+            ends = ends if rng.random() < 0.5 else ends[2:] + ends[:2]
+            rows.append((port * 10_000 + i, now, *ends, 60, 16))
+            now += rng.choice([0, 1, 5, 10, 99])
+        expected |= {(port, at): n for at, n in starts.items()}
+    got = flows.assign_flows(packets_df(spark, rows), idle_ms=100, active_ms=1000, bucket_ms=10)
+    client = F.greatest("a_port", "b_port")
+    got = got.groupBy(client.alias("client"), "flow_start").count().collect()
+    assert len(got) > 60 and {(r.client, r.flow_start): r["count"] for r in got} == expected
 
 
 def test_basic_flow(spark):
