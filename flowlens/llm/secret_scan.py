@@ -11,7 +11,9 @@ that repeat a document are scanned each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 import math
 import re
 
@@ -53,7 +55,10 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
     spans += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
     words = [(m.start(), 3, m.end(), m[0]) for m in _TOKEN.finditer(text) if _looks_random(m[0])]
-    return sorted(spans + [w for w in words if not any(s[0] < w[2] and w[0] < s[2] for s in spans)])
+    spans.sort()
+    starts, reach = [s[0] for s in spans], list(itertools.accumulate((s[2] for s in spans), max, initial=0))
+    # A word is free if the spans that start before its end all end before it.
+    return sorted(spans + [w for w in words if reach[bisect.bisect_left(starts, w[2])] <= w[0]])
 
 
 def _listed(spans: list[tuple[int, int, int, str]]) -> str:
