@@ -153,3 +153,11 @@ def test_subscribe_keeps_records_of_a_lagging_partition(spark, tmp_path):
     stream = records_stream(spark, str(tmp_path / "src" / "*" / "*.parquet"), max_files_per_trigger=1)
     topics.land_parquet(topics.subscribe_text(stream, "t"), str(tmp_path / "out"), str(tmp_path / "ck"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 15
+
+
+def test_live_metering_state_does_not_grow_with_conversations(spark, tmp_path):
+    packets = [(i, 1_000_000, "10.0.0.1", 1024 + i, "10.0.0.2", 80, 6, 0, 60, 2) for i in range(2000)]
+    spark.createDataFrame(packets, PACKET_SCHEMA).write.parquet(str(tmp_path / "src"))
+    stream = live.meter_stream(live.packet_stream(spark, str(tmp_path / "src")))
+    query = topics.land_parquet(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 256
