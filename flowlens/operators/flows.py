@@ -12,10 +12,10 @@ Flow rules:
 
 Plan, built for one key holding a large share of all packets:
 
-1. Exact copies are collapsed map-side (a distinct with partial aggregation), then packets are
-   shuffled on (key, time bucket) where a bucket spans ``bucket_ms`` <= idle_ms. A window inside
-   each bucket finds in-bucket predecessors; a hot conversation is spread over many buckets instead
-   of landing in one task.
+1. Packets are shuffled once, on (key, time bucket) where a bucket spans ``bucket_ms`` <= idle_ms. A
+   window inside each bucket drops exact copies and finds in-bucket predecessors; a hot conversation
+   is spread over many buckets instead of landing in one task. Wide buckets keep the summaries and the
+   partial aggregates of the flows few.
 2. Because a bucket is no wider than the idle timeout, an idle gap can only open at a bucket's first
    packet. Sessions are therefore decided on a per-bucket summary (one row per non-empty bucket),
    whose windows are partitioned by key and hold at most span / bucket_ms rows per key.
@@ -40,7 +40,7 @@ from flowlens.sources.tables import landed
 
 IDLE_MS = 120_000
 ACTIVE_MS = 1_800_000
-BUCKET_MS = 1_000
+BUCKET_MS = IDLE_MS
 
 # Flow key columns after endpoints are put in canonical order (endpoint a is the lesser one).
 KEY = ["protocol", "vlan_id", "a_ip", "a_port", "b_ip", "b_port"]
@@ -57,8 +57,8 @@ FLAG_BITS = [
     ("ece", 64),
 ]
 
-# The buckets of long sessions are broadcast to filter packets while there are at most this many.
-_BROADCAST_BUCKET_ROWS = 200_000
+# The buckets of long sessions are broadcast, as hashes, to filter packets while there are at most this many.
+_BROADCAST_BUCKET_ROWS = 5_000_000
 
 
 def canonical_packets(packets: DataFrame) -> DataFrame:
@@ -93,20 +93,22 @@ def _with_bucket(packets: DataFrame, bucket_ms: int) -> DataFrame:
 def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     """Canonical packets without copies, with in-bucket predecessors.
 
-    Copies are exact repeats, so they are removed by a distinct whose map-side partial aggregation
-    collapses them before anything is shuffled; a packet repeated a great many times never lands
-    whole in one task. Adds ``bucket``, ``prev_ts`` (previous packet of the key in the bucket) and
-    ``prev_a_ts`` / ``prev_b_ts`` (previous packet sent by endpoint a / b in the bucket).
+    Packets move once, by key and bucket. Copies of a packet then sit next to each other in the order of the
+    bucket's window, and all but the first are dropped. Adds ``bucket``, ``prev_ts`` (previous packet of the key in
+    the bucket) and ``prev_a_ts`` / ``prev_b_ts`` (previous packet sent by endpoint a / b in the bucket).
     """
-    w = Window.partitionBy(*KEY, "bucket").orderBy("ts_ms", "packet_id")
+    same = F.struct("packet_id", "side", "size", "tcp_flags")
+    w = Window.partitionBy(*KEY, "bucket").orderBy("ts_ms", "packet_id", "side", "size", "tcp_flags")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    p = _with_bucket(packets, bucket_ms).distinct()
-    return p.select(
+    p = _with_bucket(packets, bucket_ms).select(
         "*",
         F.lag("ts_ms").over(w).alias("prev_ts"),
         F.last(F.when(F.col("side") == 0, F.col("ts_ms")), ignorenulls=True).over(before).alias("prev_a_ts"),
         F.last(F.when(F.col("side") == 1, F.col("ts_ms")), ignorenulls=True).over(before).alias("prev_b_ts"),
+        F.lag(same).over(w).alias("_before"),
     )
+    copy = (F.col("prev_ts") == F.col("ts_ms")) & F.col("_before").eqNullSafe(same)
+    return p.where(F.coalesce(~copy, F.lit(True))).drop("_before")
 
 
 def _bucket_summary(
@@ -233,19 +235,16 @@ def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
     long_buckets = summary.join(long_sessions, KEY + ["session_start"]).select(*KEY, "bucket", "session")
     long_buckets = long_buckets.persist(StorageLevel.MEMORY_AND_DISK)
     if long_buckets.limit(_BROADCAST_BUCKET_ROWS + 1).count() <= _BROADCAST_BUCKET_ROWS:
-        # Few long-session buckets: keep only their packets, map-side, before anything moves.
-        per_stamp = (
-            canon.join(F.broadcast(long_buckets), KEY + ["bucket"])
-            .groupBy("session", "ts_ms")
-            .agg(F.min_by("side", "packet_id").alias("side"))
-        )
-    else:
-        per_stamp = (
-            canon.groupBy(*KEY, "bucket", "ts_ms")
-            .agg(F.min_by("side", "packet_id").alias("side"))
-            .join(long_buckets, KEY + ["bucket"])
-            .select("session", "ts_ms", "side")
-        )
+        # Keep only the packets of long sessions, map-side, before anything moves. Hashes keep the broadcast small;
+        # the join below is exact.
+        place = F.xxhash64(*KEY, "bucket")
+        canon = canon.withColumn("place", place).join(F.broadcast(long_buckets.select(place.alias("place"))), "place", "left_semi")
+    per_stamp = (
+        canon.groupBy(*KEY, "bucket", "ts_ms")
+        .agg(F.min_by("side", "packet_id").alias("side"))
+        .join(long_buckets, KEY + ["bucket"])
+        .select("session", "ts_ms", "side")
+    )
     stamps = landed(per_stamp, "session-timestamps")
     for df in (summary, long_buckets):
         df.unpersist()

@@ -105,6 +105,13 @@ def test_tied_timestamps_lower_packet_id_sets_direction(spark):
     assert (r.src_ip, r.src_port, r.bidirectional_mean_piat_ms) == ("10.0.0.1", 1000, 0)
 
 
+def test_packets_move_once_to_be_metered(spark):
+    """By key and bucket, and not before that to remove copies."""
+    p = packets_df(spark, [(1, 0, "10.0.0.1", 1000, "10.0.0.2", 80, 60, 0)])
+    plan = flows._bucketed(p, flows.BUCKET_MS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_copies_count_once_and_null_ports_are_zero(spark):
     rows = [
         (1, 0, "10.0.0.1", None, "10.0.0.2", None, 6, 0, 100, None),
