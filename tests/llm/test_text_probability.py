@@ -70,6 +70,13 @@ def test_probabilities_equal_a_plain_model(spark):
     assert alone.found.score == pytest.approx(-math.log10(256) * (len("qqq ÿ 漢字".encode()) + 1)) and alone.found.base_score == 0
 
 
+def test_packed_numbers_come_back_and_compress():
+    keys = np.sort(np.random.default_rng(1).integers(0, 1 << 40, 5000, np.uint64))
+    packed = text_probability._packed(keys)
+    assert (text_probability._numbers([packed, b"", packed], "<u8") == np.tile(keys, 2)).all()
+    assert len(zlib.compress(packed, 1)) < 0.8 * len(zlib.compress(keys.tobytes(), 1))
+
+
 def test_held_out_documents_take_few_bits(spark, odd):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
     rows = queries.corpus_probabilities(spark, odd).collect()
