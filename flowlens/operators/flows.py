@@ -31,6 +31,8 @@ Plan, built for one key holding a large share of all packets:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -100,7 +102,8 @@ def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     same = F.struct("packet_id", "side", "size", "tcp_flags")
     w = Window.partitionBy(*KEY, "bucket").orderBy("ts_ms", "packet_id", "side", "size", "tcp_flags")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    p = _with_bucket(packets, bucket_ms).select(
+    # Moved by name: left to the window, the packets would move with all that it derives from them.
+    p = _with_bucket(packets, bucket_ms).repartition(*KEY, "bucket").select(
         "*",
         F.lag("ts_ms").over(w).alias("prev_ts"),
         F.last(F.when(F.col("side") == 0, F.col("ts_ms")), ignorenulls=True).over(before).alias("prev_a_ts"),
@@ -120,12 +123,11 @@ def _bucket_summary(
     column but `packets` and `bytes` ignores repeated packets, so it can be built from raw packets
     with map-side partial aggregation. With `splits` (split points keyed by bucket), the same
     window also carries the latest split point before each bucket. Without `sides`, the side of
-    each session's first packet is left out, which lets Spark aggregate by hashing instead of
-    sorting (its ordering key is a struct).
+    each session's first packet is left out.
     """
-    first_side = (
-        F.min_by("side", F.struct("ts_ms", "packet_id")) if sides else F.lit(None).cast("int")
-    ).alias("first_side")
+    # (ts_ms, packet_id, side) as one number: Spark aggregates numbers by hashing, but would sort all packets for a struct.
+    order = (F.col("ts_ms") * F.lit(Decimal(1 << 64)) + F.col("packet_id")) * 2 + F.col("side")
+    first_side = (F.pmod(F.min(order), F.lit(2)) if sides else F.lit(None)).cast("int").alias("first_side")
     s = df.groupBy(*KEY, "bucket").agg(
         F.min("ts_ms").alias("min_ts"),
         F.max("ts_ms").alias("max_ts"),

@@ -112,6 +112,14 @@ def test_packets_move_once_to_be_metered(spark):
     assert plan.count("Exchange ") == 1
 
 
+def test_packets_are_neither_widened_nor_sorted_before_they_move(spark):
+    p = packets_df(spark, [(1, 0, "10.0.0.1", 1000, "10.0.0.2", 80, 60, 0)])
+    plan = flows._bucketed(p, flows.BUCKET_MS)._jdf.queryExecution().executedPlan().toString()
+    assert "struct(" in plan and "struct(" not in plan.split("Exchange ")[1]
+    summary = flows._bucket_summary(flows._with_bucket(p, flows.BUCKET_MS), flows.IDLE_MS)
+    assert "SortAggregate" not in summary._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_count_once_and_null_ports_are_zero(spark):
     rows = [
         (1, 0, "10.0.0.1", None, "10.0.0.2", None, 6, 0, 100, None),
