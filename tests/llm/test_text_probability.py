@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowlens.llm import queries, text_probability
@@ -74,7 +75,8 @@ def test_packed_numbers_come_back_and_compress():
     keys = np.sort(np.random.default_rng(1).integers(0, 1 << 40, 5000, np.uint64))
     packed = text_probability._packed(keys)
     assert (text_probability._numbers([packed, b"", packed], "<u8") == np.tile(keys, 2)).all()
-    assert len(zlib.compress(packed, 1)) < 0.8 * len(zlib.compress(keys.tobytes(), 1))
+    # LZ4 is what shuffles compress with.
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 0.8 * len(pa.compress(keys.tobytes(), "lz4", asbytes=True))
 
 
 def test_held_out_documents_take_few_bits(spark, odd):
