@@ -59,6 +59,9 @@ FLAG_BITS = [
     ("ece", 64),
 ]
 
+# Packets that one task orders at a time; more would not fit a small executor's memory and go to disk.
+_TASK_PACKETS = 500_000
+
 # The buckets of long sessions are broadcast, as hashes, to filter packets while there are at most this many.
 _BROADCAST_BUCKET_ROWS = 5_000_000
 
@@ -99,11 +102,13 @@ def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     bucket's window, and all but the first are dropped. Adds ``bucket``, ``prev_ts`` (previous packet of the key in
     the bucket) and ``prev_a_ts`` / ``prev_b_ts`` (previous packet sent by endpoint a / b in the bucket).
     """
+    # The tasks grow in number with the packets, and not in size.
+    tasks = max(packets.sparkSession.sparkContext.defaultParallelism, packets.count() // _TASK_PACKETS + 1)
     same = F.struct("packet_id", "side", "size", "tcp_flags")
     w = Window.partitionBy(*KEY, "bucket").orderBy("ts_ms", "packet_id", "side", "size", "tcp_flags")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     # Moved by name: left to the window, the packets would move with all that it derives from them.
-    p = _with_bucket(packets, bucket_ms).repartition(*KEY, "bucket").select(
+    p = _with_bucket(packets, bucket_ms).repartition(tasks, *KEY, "bucket").select(
         "*",
         F.lag("ts_ms").over(w).alias("prev_ts"),
         F.last(F.when(F.col("side") == 0, F.col("ts_ms")), ignorenulls=True).over(before).alias("prev_a_ts"),
@@ -114,29 +119,36 @@ def _bucketed(packets: DataFrame, bucket_ms: int) -> DataFrame:
     return p.where(F.coalesce(~copy, F.lit(True))).drop("_before")
 
 
-def _bucket_summary(
-    df: DataFrame, idle_ms: int, splits: DataFrame | None = None, sides: bool = True
-) -> DataFrame:
-    """One row per non-empty (key, bucket) with the session each bucket belongs to.
+def _bucket_totals(df: DataFrame) -> DataFrame:
+    """One row per non-empty (key, bucket): first and last times, the side of the first packet, packets and bytes.
 
-    Sessions open only at a bucket's first packet, so this small table decides them all. Every
-    column but `packets` and `bytes` ignores repeated packets, so it can be built from raw packets
-    with map-side partial aggregation. With `splits` (split points keyed by bucket), the same
-    window also carries the latest split point before each bucket. Without `sides`, the side of
-    each session's first packet is left out.
+    Every column but `packets` and `bytes` ignores repeated packets, so it can be built from raw packets with
+    map-side partial aggregation.
     """
     # (ts_ms, packet_id, side) as one number: Spark aggregates numbers by hashing, but would sort all packets for a struct.
     order = (F.col("ts_ms") * F.lit(Decimal(1 << 64)) + F.col("packet_id")) * 2 + F.col("side")
-    first_side = (F.pmod(F.min(order), F.lit(2)) if sides else F.lit(None)).cast("int").alias("first_side")
-    s = df.groupBy(*KEY, "bucket").agg(
+    return df.groupBy(*KEY, "bucket").agg(
         F.min("ts_ms").alias("min_ts"),
         F.max("ts_ms").alias("max_ts"),
         F.max(F.when(F.col("side") == 0, F.col("ts_ms"))).alias("max_a_ts"),
         F.max(F.when(F.col("side") == 1, F.col("ts_ms"))).alias("max_b_ts"),
-        first_side,
+        F.pmod(F.min(order), F.lit(2)).cast("int").alias("first_side"),
         F.count(F.lit(1)).alias("packets"),
         F.sum("size").alias("bytes"),
     )
+
+
+def _bucket_summary(df: DataFrame, idle_ms: int) -> DataFrame:
+    """One row per non-empty (key, bucket) of the packets with the session each bucket belongs to."""
+    return _with_sessions(_bucket_totals(df), idle_ms)
+
+
+def _with_sessions(s: DataFrame, idle_ms: int, splits: DataFrame | None = None) -> DataFrame:
+    """Bucket totals with the session each bucket belongs to.
+
+    Sessions open only at a bucket's first packet, so this small table decides them all. With `splits`
+    (split points keyed by bucket), the same window also carries the latest split point before each bucket.
+    """
     if splits is not None:
         s = s.join(splits, KEY + ["bucket"], "left")
     wk = Window.partitionBy(*KEY).orderBy("bucket")
@@ -221,15 +233,15 @@ def _split_points(stamps: DataFrame, sessions: DataFrame, idle_ms: int, active_m
     return known.where("side is not null")
 
 
-def _active_splits(canon: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
+def _active_splits(canon: DataFrame, totals: DataFrame, idle_ms: int, active_ms: int) -> DataFrame:
     """Split points of the active timeout: (key, session_start, split_ts, split_side).
 
-    Built from raw canonical packets (with `bucket`) through partial aggregates that ignore
-    repeated packets. split_side is the side of the first packet (lowest packet_id) at split_ts.
+    Built from raw canonical packets (with `bucket`) and their bucket totals, through partial aggregates
+    that ignore repeated packets. split_side is the side of the first packet (lowest packet_id) at split_ts.
     Only sessions at least active_ms long can split; they are numbered, so that the search moves
     numbers instead of keys.
     """
-    summary = _bucket_summary(canon, idle_ms, sides=False).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = _with_sessions(totals, idle_ms).select(*KEY, "bucket", "max_ts", "packets", "bytes", "session_start").persist(StorageLevel.MEMORY_AND_DISK)
     long_sessions = _sessions(summary).where(F.col("session_end") - F.col("session_start") >= active_ms)
     long_sessions = landed(
         long_sessions.select(*KEY, "session_start", "session_end", F.monotonically_increasing_id().alias("session")), "long-sessions"
@@ -277,15 +289,16 @@ def assign_flows(
     if not 0 < bucket_ms <= min(idle_ms, active_ms):
         raise ValueError("bucket_ms must be positive and no wider than either timeout")
     canon = _with_bucket(packets, bucket_ms)
-    splits = _active_splits(canon, idle_ms, active_ms)
+    totals = landed(_bucket_totals(canon), "bucket-totals")
+    splits = _active_splits(canon, totals, idle_ms, active_ms)
     split_bucket = splits.select(
         *KEY,
         F.floor(F.col("split_ts") / bucket_ms).alias("bucket"),
         F.struct(F.col("split_ts").alias("t"), F.col("split_side").alias("s")).alias("split"),
     )
-    # Bucket summaries come from partial aggregates of the raw packets; the packets themselves are
+    # Bucket totals come from partial aggregates of the raw packets; the packets themselves are
     # shuffled once, for the in-bucket window.
-    buckets = _bucket_summary(canon, idle_ms, split_bucket).drop("min_ts", "max_ts", "packets", "bytes")
+    buckets = _with_sessions(totals, idle_ms, split_bucket).drop("min_ts", "max_ts", "packets", "bytes")
     bucketed = _bucketed(packets, bucket_ms)
     # The packets are already partitioned by (key, bucket); only the summary moves to meet them.
     p = bucketed.join(buckets.hint("shuffle_hash"), KEY + ["bucket"])

@@ -112,6 +112,12 @@ def test_packets_move_once_to_be_metered(spark):
     assert plan.count("Exchange ") == 1
 
 
+def test_tasks_that_order_packets_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(flows, "_TASK_PACKETS", 10)
+    p = packets_df(spark, [(i, i, "10.0.0.1", i, "10.0.0.2", 80, 60, 0) for i in range(1000)])
+    assert flows._bucketed(p, flows.BUCKET_MS).rdd.getNumPartitions() == 101
+
+
 def test_packets_are_neither_widened_nor_sorted_before_they_move(spark):
     p = packets_df(spark, [(1, 0, "10.0.0.1", 1000, "10.0.0.2", 80, 60, 0)])
     plan = flows._bucketed(p, flows.BUCKET_MS)._jdf.queryExecution().executedPlan().toString()
