@@ -161,3 +161,17 @@ def test_live_metering_state_does_not_grow_with_conversations(spark, tmp_path):
     stream = live.meter_stream(live.packet_stream(spark, str(tmp_path / "src")))
     query = topics.land_parquet(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
     assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 256
+
+
+def test_live_metering_keeps_its_state_in_few_tasks(spark, tmp_path):
+    spark.createDataFrame([_pkt(1, 0)], PACKET_SCHEMA).write.parquet(str(tmp_path / "src"))
+    stream = live.meter_stream(live.packet_stream(spark, str(tmp_path / "src")))
+    before, most = spark.conf.get("spark.sql.shuffle.partitions"), 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(most + 50))
+    try:
+        with live.tasks_by_cores(spark):
+            query = topics.land_parquet(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 50)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == most
